@@ -33,7 +33,6 @@ NO_DEFAULT = object()
 REASON_PAYLOAD = "payload"
 REASON_INT_RANGE = "int_range"
 
-_VARINT_RE = r"^[\x80-\xff]{0,9}[\x00-\x7f]"
 _PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 _SPARK_TYPES = {
     "null": "string",
@@ -233,204 +232,290 @@ def _zigzag(z: Column) -> Column:
     return F.shiftrightunsigned(z, 1).bitwiseXOR(F.lit(0) - z.bitwiseAND(F.lit(1)))
 
 
-def _varint_value(m: Column) -> Column:
-    """Decode a varint whose bytes, as Latin-1 text, are ``m``."""
-    z = None
-    for i in range(10):
-        group = F.ascii(F.substr(m, F.lit(i + 1), F.lit(1))).cast("bigint").bitwiseAND(F.lit(127))
-        term = F.shiftleft(group, 7 * i)
-        z = term if z is None else z.bitwiseOR(term)
-    return _zigzag(z)
+def _signed(x: int) -> int:
+    return x - (1 << 64) if x >= (1 << 63) else x
+
+
+def _lit(x: int) -> Column:
+    return F.lit(_signed(x)).cast("bigint")
+
+
+def _bswap(x: Column) -> Column:
+    """Reverse the byte order of a long."""
+    m8, m16 = _lit(0x00FF00FF00FF00FF), _lit(0x0000FFFF0000FFFF)
+    x = F.shiftrightunsigned(x, 8).bitwiseAND(m8).bitwiseOR(F.shiftleft(x.bitwiseAND(m8), 8))
+    x = F.shiftrightunsigned(x, 16).bitwiseAND(m16).bitwiseOR(F.shiftleft(x.bitwiseAND(m16), 16))
+    return F.shiftrightunsigned(x, 32).bitwiseOR(F.shiftleft(x, 32))
+
 
+def le_word(b: Column, pos: Column) -> Column:
+    """The 8 bytes at ``pos`` as a little-endian long; bytes past the end read as zero."""
+    be = F.conv(F.rpad(F.hex(F.substr(b, pos, F.lit(8))), 16, "0"), 16, -10).cast("bigint")
+    return _bswap(be)
 
-class _Walk:
-    """Builds the projection steps that decode one record schema.
 
-    ``steps`` is a list of ``{column: expression}`` maps applied in order;
-    each reads only columns made by the step before it, so no expression
-    grows with the depth of the walk. The cursor is a column holding the
-    1-based position of the next byte; it becomes null once a read fails or
-    where the guard is off, which turns every later read into a null.
-    Failures go to separate error columns, coalesced in field order.
+def _squeeze(x: Column) -> Column:
+    """Drop the top bit of each byte of a little-endian word, packing the 7-bit groups."""
+    x = x.bitwiseAND(_lit(0x7F7F7F7F7F7F7F7F))
+    x = x.bitwiseAND(_lit(0x007F007F007F007F)).bitwiseOR(
+        F.shiftrightunsigned(x.bitwiseAND(_lit(0x7F007F007F007F00)), 1)
+    )
+    x = x.bitwiseAND(_lit(0x00003FFF00003FFF)).bitwiseOR(
+        F.shiftrightunsigned(x.bitwiseAND(_lit(0x3FFF00003FFF0000)), 2)
+    )
+    return x.bitwiseAND(_lit(0x000000000FFFFFFF)).bitwiseOR(
+        F.shiftrightunsigned(x.bitwiseAND(_lit(0x0FFFFFFF00000000)), 4)
+    )
+
+
+def varint_length(w: Column, b8: Column, b9: Column) -> Column:
+    """Byte length of the varint whose first 8 bytes are ``w`` (little-endian), then ``b8``, ``b9``.
+
+    Null when no byte of the first ten ends it.
     """
+    # Bit 8i is set where byte i has no continuation bit; shifting first keeps
+    # the word positive, so isolating the lowest set bit cannot overflow.
+    stops = F.shiftrightunsigned(F.bitwise_not(w).bitwiseAND(_lit(0x8080808080808080)), 7)
+    lowest = stops.bitwiseAND(F.lit(0).cast("bigint") - stops)
+    first_stop = F.bit_count(lowest - 1)
+    return (
+        F.when(stops != 0, F.shiftright(first_stop, 3) + 1)
+        .when(b8 < 128, F.lit(9))
+        .when(b9 < 128, F.lit(10))
+    )
+
+
+def varint_value(w: Column, b8: Column, b9: Column, length: Column) -> Column:
+    """Zigzag-decoded value of a varint of ``length`` bytes (see ``varint_length``)."""
+    # Masks keeping the first 1 to 7 bytes of a little-endian word.
+    masks = F.array(*[F.lit((1 << (8 * n)) - 1).cast("bigint") for n in range(1, 8)])
+    mask = F.when(length >= 8, F.lit(-1).cast("bigint")).otherwise(F.element_at(masks, length))
+    z = _squeeze(w.bitwiseAND(mask))
+    z = z.bitwiseOR(F.when(length >= 9, F.shiftleft(b8.cast("bigint").bitwiseAND(F.lit(127)), 56)).otherwise(0))
+    z = z.bitwiseOR(F.when(length >= 10, F.shiftleft(b9.cast("bigint").bitwiseAND(F.lit(1)), 63)).otherwise(0))
+    return _zigzag(z)
 
-    def __init__(self, payload: str, prefix: str, guard: Column, start: Column):
-        self.b = F.col(payload)
-        self.p = prefix
-        self.n = 0
-        self.errs: list[str] = []
-        self.cur = self._name("c")
-        self.steps: list[dict[str, Column]] = [{self.cur: F.when(guard, start)}]
-
-    def _name(self, tag: str) -> str:
-        self.n += 1
-        return f"{self.p}{tag}{self.n}"
-
-    def read_varint(self, is_int: bool = False) -> str:
-        """Read a varint at the cursor; returns the value column."""
-        m, v, c = self._name("m"), self._name("v"), self._name("c")
-        window = latin1(F.substr(self.b, F.col(self.cur), F.lit(10)))
-        self.steps.append({m: F.regexp_extract(window, _VARINT_RE, 0)})
-        mc = F.col(m)
-        ok = mc != ""
-        step = {
-            v: F.when(ok, _varint_value(mc)),
-            c: F.when(ok, F.col(self.cur) + F.length(mc)),
-        }
-        e = self._name("e")
-        self.errs.append(e)
-        step[e] = F.when(~ok, F.lit(REASON_PAYLOAD))
-        self.steps.append(step)
-        self.cur = c
-        if is_int:
-            e2, c2 = self._name("e"), self._name("c")
-            self.errs.append(e2)
-            out_of_range = (F.col(v) < -(2**31)) | (F.col(v) > 2**31 - 1)
-            self.steps.append({e2: F.when(out_of_range, F.lit(REASON_INT_RANGE)),
-                               c2: F.when(~out_of_range, F.col(c))})
-            self.cur = c2
-        return v
-
-    def read_bytes(self, as_text: bool) -> str:
-        n = self.read_varint()
-        out, c, e = self._name("s"), self._name("c"), self._name("e")
-        self.errs.append(e)
-        nc = F.col(n)
-        cur = F.col(self.cur)
-        ok = (nc >= 0) & (cur + nc - 1 <= F.octet_length(self.b))
-        raw = F.substr(self.b, cur, nc)
-        self.steps.append(
-            {
-                out: F.when(ok, utf8_text(raw) if as_text else raw),
-                c: F.when(ok, cur + nc),
-                e: F.when(~ok, F.lit(REASON_PAYLOAD)),
-            }
-        )
-        self.cur = c
-        return out
-
-    def read_fixed(self, size: int) -> str:
-        out, c, e = self._name("x"), self._name("c"), self._name("e")
-        self.errs.append(e)
-        cur = F.col(self.cur)
-        ok = cur + size - 1 <= F.octet_length(self.b)
-        self.steps.append(
-            {
-                out: F.when(ok, F.substr(self.b, cur, F.lit(size))),
-                c: F.when(ok, cur + size),
-                e: F.when(~ok, F.lit(REASON_PAYLOAD)),
-            }
-        )
-        self.cur = c
-        return out
-
-    def read_boolean(self) -> str:
-        out, c, e = self._name("z"), self._name("c"), self._name("e")
-        self.errs.append(e)
-        cur = F.col(self.cur)
-        byte = F.ascii(latin1(F.substr(self.b, cur, F.lit(1))))
-        ok = (cur <= F.octet_length(self.b)) & (byte <= 1)
-        self.steps.append(
-            {
-                out: F.when(ok, byte == 1),
-                c: F.when(ok, cur + 1),
-                e: F.when(~ok, F.lit(REASON_PAYLOAD)),
-            }
-        )
-        self.cur = c
-        return out
-
-    def _check_index(self, idx: str, size: int) -> None:
-        c, e = self._name("c"), self._name("e")
-        self.errs.append(e)
-        bad = (F.col(idx) < 0) | (F.col(idx) >= size)
-        self.steps.append({c: F.when(~bad, F.col(self.cur)), e: F.when(bad, F.lit(REASON_PAYLOAD))})
-        self.cur = c
-
-    def read(self, t: AvroType) -> Column:
-        """Read a value of type ``t``; returns an expression over produced columns."""
+
+# Read operations a schema compiles to. Every Avro value of a supported
+# type is one of these, or a union index followed by the value's operation.
+OP_LONG, OP_INT, OP_INDEX, OP_BYTES, OP_FIXED, OP_BOOL = 1, 2, 3, 4, 5, 6
+_VARINT_OPS = (OP_LONG, OP_INT, OP_INDEX, OP_BYTES)
+
+
+@dataclass(frozen=True)
+class _Op:
+    kind: int
+    size: int = 0  # fixed: byte count
+    branches: int = 0  # union index: branch count
+    value_branch: int = -1  # union index: branch that carries a value
+    guards_next: bool = False  # union index: the next op runs only for value_branch
+
+
+@dataclass(frozen=True)
+class _Slot:
+    """Where a field's value lands: the op index and how to present it."""
+
+    op: int
+    kind: str  # long, int, text, bytes, bool, enum
+    symbols: tuple[str, ...] = ()
+
+
+def compile_schema(schema: RecordSchema) -> tuple[list[_Op], dict[str, _Slot | None]]:
+    """Compile a record schema into read ops and the slot of each field (None: always null)."""
+    ops: list[_Op] = []
+    slots: dict[str, _Slot | None] = {}
+    for f in schema.fields:
+        t = f.type
+        if t.kind == "union":
+            vt = t.value_type if any(b.kind != "null" for b in t.branches) else None
+            if vt is None:
+                ops.append(_Op(OP_INDEX, branches=len(t.branches)))
+                slots[f.name] = None
+                continue
+            ops.append(_Op(OP_INDEX, branches=len(t.branches), value_branch=t.branches.index(vt), guards_next=True))
+            t = vt
         k = t.kind
         if k == "null":
-            return F.lit(None).cast("string")
-        if k in ("int", "long"):
-            v = F.col(self.read_varint(is_int=(k == "int")))
-            return v.cast("int") if k == "int" else v
-        if k == "string":
-            return F.col(self.read_bytes(as_text=True))
-        if k == "bytes":
-            return F.col(self.read_bytes(as_text=False))
-        if k == "fixed":
-            return F.col(self.read_fixed(t.size))
-        if k == "boolean":
-            return F.col(self.read_boolean())
-        if k == "enum":
-            idx = self.read_varint()
-            self._check_index(idx, len(t.symbols))
-            return F.element_at(F.array(*[F.lit(s) for s in t.symbols]), (F.col(idx) + 1).cast("int"))
-        if k == "union":
-            vt = t.value_type
-            idx = self.read_varint()
-            self._check_index(idx, len(t.branches))
-            branch = t.branches.index(vt)
-            taken, branch_start = self._name("t"), self._name("c")
-            before = self.cur
-            # Only rows that wrote the value branch read it; the others keep the cursor.
-            self.steps.append({taken: F.col(idx) == branch, branch_start: F.when(F.col(idx) == branch, F.col(before))})
-            self.cur = branch_start
-            inner = self.read(vt)
-            after = self._name("c")
-            self.steps.append({after: F.when(F.col(taken), F.col(self.cur)).otherwise(F.col(before))})
-            self.cur = after
-            return F.when(F.col(taken), inner)
-        raise NotImplementedError(f"decoding Avro {k} is not supported")
+            slots[f.name] = None
+            continue
+        if k == "long":
+            ops.append(_Op(OP_LONG))
+            slots[f.name] = _Slot(len(ops) - 1, "long")
+        elif k == "int":
+            ops.append(_Op(OP_INT))
+            slots[f.name] = _Slot(len(ops) - 1, "int")
+        elif k == "enum":
+            ops.append(_Op(OP_INT))
+            slots[f.name] = _Slot(len(ops) - 1, "enum", t.symbols)
+        elif k in ("string", "bytes"):
+            ops.append(_Op(OP_BYTES))
+            slots[f.name] = _Slot(len(ops) - 1, "text" if k == "string" else "bytes")
+        elif k == "fixed":
+            ops.append(_Op(OP_FIXED, size=t.size))
+            slots[f.name] = _Slot(len(ops) - 1, "bytes")
+        elif k == "boolean":
+            ops.append(_Op(OP_BOOL))
+            slots[f.name] = _Slot(len(ops) - 1, "bool")
+        else:
+            raise NotImplementedError(f"decoding Avro {k} is not supported")
+    return ops, slots
+
+
+def _by_version(sid: Column | None, per_version: dict[int, object], cast: str) -> Column:
+    """A per-row parameter: the value for the row's schema version (null where it has none)."""
+    if sid is None:
+        (only,) = per_version.values()
+        return F.lit(only).cast(cast)
+    e = None
+    for k, v in per_version.items():
+        if v is None:
+            continue
+        e = F.when(sid == k, F.lit(v)) if e is None else e.when(sid == k, F.lit(v))
+    return (e if e is not None else F.lit(None)).cast(cast)
 
 
 @dataclass
 class DecodePlan:
-    """Projection steps plus the expressions that read the decoded record."""
+    """The decode of one or more schema versions as a DataFrame transformation."""
 
-    steps: list[dict[str, Column]]
-    values: dict[str, Column]
+    values: dict[int, dict[str, Column]]  # schema key -> field -> value column
     error: Column
     temp_columns: list[str]
 
 
-def plan_record_decode(
-    schema: RecordSchema,
+def decode_versions(
+    df: DataFrame,
     payload: str,
-    prefix: str,
-    guard: Column | None = None,
-    start: Column | int = 1,
-) -> DecodePlan:
-    """Plan the decode of ``schema`` from binary column ``payload`` at ``start``.
-
-    ``guard`` limits decoding to the rows where it holds; elsewhere values and
-    error are null and no byte is read. Bytes after the record are ignored.
+    schemas: dict[int, RecordSchema],
+    version: Column | None,
+    start: int,
+    prefix: str = "_rd_",
+) -> tuple[DataFrame, DecodePlan]:
+    """Decode ``payload`` from byte ``start`` under the schema that ``version`` selects.
+
+    Each schema compiles to a list of read ops; all rows walk in lockstep,
+    step ``i`` running op ``i`` of their own schema, so the plan has as many
+    steps as the longest schema has ops whatever the number of versions.
+    State per row is a cursor (1-based byte position, null once a read
+    fails), the first error, and whether a union index skips the next op.
+    Rows whose version is unknown read nothing. With a single schema pass
+    ``version=None``. Bytes after the record are ignored.
     """
-    g = F.lit(True) if guard is None else guard
-    st = start if isinstance(start, Column) else F.lit(start)
-    w = _Walk(payload, prefix, g & F.col(payload).isNotNull(), st)
-    values = {}
-    for f in schema.fields:
-        if f.type.kind == "union" and not f.type.nullable:
-            raise NotImplementedError("unions without a null branch are not supported")
-        values[f.name] = w.read(f.type)
-    temps = sorted({c for s in w.steps for c in s})
-    err = F.coalesce(*[F.col(e) for e in w.errs]) if w.errs else F.lit(None).cast("string")
-    values = {k: F.when(err.isNull(), v) for k, v in values.items()}
-    return DecodePlan(w.steps, values, err, temps)
-
-
-def apply_steps(df: DataFrame, plans: list[DecodePlan]) -> DataFrame:
-    """Run the steps of several decode plans side by side, one projection per step."""
-    depth = max(len(p.steps) for p in plans)
+    compiled = {k: compile_schema(s) for k, s in schemas.items()}
+    depth = max((len(ops) for ops, _ in compiled.values()), default=0)
+    b = F.col(payload)
+    cur, err, skip = f"{prefix}cur", f"{prefix}err", f"{prefix}skip"
+    known = F.lit(True) if version is None else version.isin(list(schemas))
+    df = df.withColumns(
+        {
+            cur: F.when(known & b.isNotNull(), F.lit(start)),
+            err: F.lit(None).cast("string"),
+            skip: F.lit(False),
+        }
+    )
+    needed: dict[int, set[str]] = {}
+    for ops, slots in compiled.values():
+        for slot in slots.values():
+            if slot is not None:
+                needed.setdefault(slot.op, set()).add("s" if slot.kind in ("text", "bytes") else "v")
+    kept: list[str] = []
+    temps: list[str] = []
+    size_b = F.octet_length(b)
     for i in range(depth):
-        merged: dict[str, Column] = {}
-        for p in plans:
-            if i < len(p.steps):
-                merged.update(p.steps[i])
-        df = df.withColumns(merged)
-    return df
+
+        def param(attr: str, cast: str = "int") -> Column:
+            return _by_version(
+                version, {k: (getattr(ops[i], attr) if i < len(ops) else None) for k, (ops, _) in compiled.items()}, cast
+            )
+
+        kind = param("kind")
+        w, b8, b9, vi, si = f"{prefix}w{i}", f"{prefix}b8_{i}", f"{prefix}b9_{i}", f"{prefix}v{i}", f"{prefix}s{i}"
+        c = F.col(cur)
+        kind_name, active_name = f"{prefix}kind{i}", f"{prefix}act{i}"
+        temps.extend([kind_name, active_name])
+        df = df.withColumns(
+            {
+                kind_name: kind,
+                active_name: c.isNotNull() & kind.isNotNull() & ~F.col(skip),
+                w: le_word(b, c),
+                b8: F.ascii(latin1(F.substr(b, c + 8, F.lit(1)))),
+                b9: F.ascii(latin1(F.substr(b, c + 9, F.lit(1)))),
+            }
+        )
+        k, act = F.col(kind_name), F.col(active_name)
+        wc, b8c, b9c = F.col(w), F.col(b8), F.col(b9)
+        ln_name, val_name = f"{prefix}len{i}", f"{prefix}val{i}"
+        df = df.withColumn(ln_name, varint_length(wc, b8c, b9c))
+        df = df.withColumn(val_name, varint_value(wc, b8c, b9c, F.col(ln_name)))
+        ln, val = F.col(ln_name), F.col(val_name)
+        found = ln.isNotNull() & (c + ln - 1 <= size_b)
+        after = c + ln
+        int_ok = val.between(-(2**31), 2**31 - 1)
+        small_ok = found & (ln <= 5) & int_ok
+        branches = param("branches")
+        byte0 = wc.bitwiseAND(F.lit(255))
+        size = param("size")
+        ok = (
+            F.when(k == OP_LONG, found)
+            .when(k == OP_INT, found & int_ok)
+            .when(k == OP_INDEX, small_ok & (val >= 0) & (val < branches))
+            .when(k == OP_BYTES, small_ok & (val >= 0) & (after + val - 1 <= size_b))
+            .when(k == OP_FIXED, c + size - 1 <= size_b)
+            .when(k == OP_BOOL, (c <= size_b) & (byte0 <= 1))
+        )
+        reason = F.when((k == OP_INT) & found & ~int_ok, F.lit(REASON_INT_RANGE)).otherwise(F.lit(REASON_PAYLOAD))
+        moved = (
+            F.when(k.isin(OP_LONG, OP_INT, OP_INDEX), after)
+            .when(k == OP_BYTES, after + val)
+            .when(k == OP_FIXED, c + size)
+            .when(k == OP_BOOL, c + 1)
+        )
+        good = act & ok
+        new = {
+            cur: F.when(~act, c).when(ok, moved),
+            err: F.coalesce(F.col(err), F.when(act & ~ok, reason)),
+            skip: F.coalesce(
+                act & (k == OP_INDEX) & param("guards_next", "boolean") & (val != param("value_branch")), F.lit(False)
+            ),
+        }
+        if "v" in needed.get(i, ()):
+            new[vi] = F.when(good, F.when(k == OP_BOOL, byte0).otherwise(val))
+            kept.append(vi)
+        if "s" in needed.get(i, ()):
+            new[si] = F.when(
+                good,
+                F.when(k == OP_BYTES, F.substr(b, after, val)).when(k == OP_FIXED, F.substr(b, c, size)),
+            )
+            kept.append(si)
+        # Work columns stay until the end: a projection that passes all its
+        # input through lets Spark generate each step as its own method,
+        # small enough for the JIT to compile.
+        df = df.withColumns(new)
+        temps.extend([w, b8, b9, ln_name, val_name])
+    values: dict[int, dict[str, Column]] = {}
+    for key, (ops, slots) in compiled.items():
+        fields: dict[str, Column] = {}
+        for name, slot in slots.items():
+            if slot is None:
+                fields[name] = F.lit(None)
+                continue
+            vcol, scol = F.col(f"{prefix}v{slot.op}"), F.col(f"{prefix}s{slot.op}")
+            if slot.kind == "long":
+                fields[name] = vcol
+            elif slot.kind == "int":
+                fields[name] = vcol.cast("int")
+            elif slot.kind == "bool":
+                fields[name] = vcol == 1
+            elif slot.kind == "enum":
+                symbols = F.array(*[F.lit(x) for x in slot.symbols])
+                fields[name] = F.element_at(symbols, (vcol + 1).cast("int"))
+            elif slot.kind == "text":
+                fields[name] = utf8_text(scol)
+            else:
+                fields[name] = scol
+        values[key] = fields
+    plan = DecodePlan(values, F.col(err), [cur, err, skip, *kept, *temps])
+    return df, plan
 
 
 def seal(df: DataFrame, outputs: dict[str, Column], drop: list[str]) -> DataFrame:
@@ -457,8 +542,9 @@ def decode_raw(
     A null value gives the error 'null_value'; a payload that ends early or is
     malformed gives 'payload'; an int beyond 32 bits gives 'int_range'.
     """
-    plan = plan_record_decode(schema, value_col, "_av_")
-    df = apply_steps(df, [plan])
-    err = F.when(F.col(value_col).isNull(), F.lit("null_value")).otherwise(plan.error)
-    rec = F.when(err.isNull(), F.struct(*[v.cast(schema.field(k).type.spark_type()).alias(k) for k, v in plan.values.items()]))
-    return seal(df, {out_col: rec, error_col: err}, plan.temp_columns)
+    df, plan = decode_versions(df, value_col, {0: schema}, None, 1, prefix="_av_")
+    df = df.withColumn("_av_e", F.when(F.col(value_col).isNull(), F.lit("null_value")).otherwise(plan.error))
+    err = F.col("_av_e")
+    members = [plan.values[0][f.name].cast(f.type.spark_type()).alias(f.name) for f in schema.fields]
+    rec = F.when(err.isNull(), F.struct(*members))
+    return seal(df, {out_col: rec, error_col: err}, [*plan.temp_columns, "_av_e"])

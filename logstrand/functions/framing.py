@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from logstrand.functions.avro import (
     RecordSchema,
-    apply_steps,
     encode_record,
-    plan_record_decode,
+    decode_versions,
     seal,
 )
 from logstrand.functions.binary import byte_at, int_from_bytes, int_to_bytes
@@ -95,25 +94,23 @@ def decode_framed(
     sid = "_fr_sid"
     v = F.col(value_col)
     df = df.withColumn(sid, frame_schema_id(v))
-    plans = {
-        k: plan_record_decode(s, value_col, f"_fr{k}_", guard=F.col(sid) == k, start=HEADER_BYTES + 1)
-        for k, s in sorted(schemas.items())
-    }
-    df = apply_steps(df, list(plans.values()))
     sid_c = F.col(sid)
+    df, plan = decode_versions(df, value_col, schemas, sid_c, HEADER_BYTES + 1, prefix="_fr_")
     err = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(sid_c.isNull(), F.lit(REASON_MAGIC))
+        .when(~sid_c.isin(list(schemas)), F.lit(REASON_UNKNOWN_SCHEMA))
+        .otherwise(plan.error)
     )
-    for k, p in plans.items():
-        err = err.when(sid_c == k, p.error)
-    err = err.otherwise(F.lit(REASON_UNKNOWN_SCHEMA))
+    df = df.withColumn("_fr_e", err)
+    err = F.col("_fr_e")
     members = []
     for name, typ in fields:
         e = None
-        for k, p in plans.items():
-            if name in p.values:
-                e = F.when(sid_c == k, p.values[name].cast(typ)) if e is None else e.when(sid_c == k, p.values[name].cast(typ))
+        for k, vals in plan.values.items():
+            if name in vals:
+                x = vals[name].cast(typ)
+                e = F.when(sid_c == k, x) if e is None else e.when(sid_c == k, x)
         members.append((e if e is not None else F.lit(None)).cast(typ).alias(name))
     rec = F.when(err.isNull(), F.struct(*members))
     out = {id_col: sid_c, record_col: rec, error_col: err}
@@ -123,5 +120,4 @@ def decode_framed(
             arr = F.array(*[F.lit(n) for n in s.field_names])
             present = F.when(sid_c == k, arr) if present is None else present.when(sid_c == k, arr)
         out[f"{record_col}_present"] = present
-    temps = sorted({c for p in plans.values() for c in p.temp_columns})
-    return seal(df, out, [sid, *temps])
+    return seal(df, out, [sid, "_fr_e", *plan.temp_columns])

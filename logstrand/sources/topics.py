@@ -72,8 +72,14 @@ def read_topic_stream(spark: SparkSession, data_dir: str, name: str, max_files:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record identity: landing copies are identical, so any copy will do."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per record identity.
+
+    Landing copies are identical in every column, so a distinct over all
+    columns keeps one; it plans as a hash aggregate on the row, where a
+    deduplication on the identity alone would sort (binary columns cannot
+    live in hash-aggregate buffers).
+    """
+    return df.distinct()
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str, topic: str | None = None) -> DataFrame:
