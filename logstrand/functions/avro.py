@@ -361,17 +361,30 @@ def compile_schema(schema: RecordSchema) -> tuple[list[_Op], dict[str, _Slot | N
     return ops, slots
 
 
-def _by_version(sid: Column | None, per_version: dict[int, object], cast: str) -> Column:
-    """A per-row parameter: the value for the row's schema version (null where it has none)."""
-    if sid is None:
-        (only,) = per_version.values()
-        return F.lit(only).cast(cast)
-    e = None
-    for k, v in per_version.items():
-        if v is None:
-            continue
-        e = F.when(sid == k, F.lit(v)) if e is None else e.when(sid == k, F.lit(v))
-    return (e if e is not None else F.lit(None)).cast(cast)
+def _sql_long(x: int) -> str:
+    """A bigint SQL literal for a 64-bit pattern."""
+    v = _signed(x)
+    return f"({v}L)" if v >= 0 else f"(-{-v}L)"
+
+
+def _sql_lit(v: object) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return str(int(v))
+
+
+def _sql_by_version(version: str | None, per_version: dict[int, object], sql_type: str) -> str:
+    """SQL for a per-row parameter: the value for the row's schema version (null where it has none).
+
+    The versions form a constant map, so each use is one lookup.
+    """
+    pairs = [(k, v) for k, v in per_version.items() if v is not None]
+    if not pairs:
+        return f"CAST(NULL AS {sql_type})"
+    if version is None:
+        return f"CAST({_sql_lit(pairs[0][1])} AS {sql_type})"
+    entries = ", ".join(f"{int(k)}, CAST({_sql_lit(v)} AS {sql_type})" for k, v in pairs)
+    return f"element_at(map({entries}), {version})"
 
 
 @dataclass
@@ -387,11 +400,11 @@ def decode_versions(
     df: DataFrame,
     payload: str,
     schemas: dict[int, RecordSchema],
-    version: Column | None,
+    version: str | None,
     start: int,
     prefix: str = "_rd_",
 ) -> tuple[DataFrame, DecodePlan]:
-    """Decode ``payload`` from byte ``start`` under the schema that ``version`` selects.
+    """Decode column ``payload`` from byte ``start`` under the schema that column ``version`` selects.
 
     Each schema compiles to a list of read ops; all rows walk in lockstep,
     step ``i`` running op ``i`` of their own schema, so the plan has as many
@@ -400,98 +413,127 @@ def decode_versions(
     fails), the first error, and whether a union index skips the next op.
     Rows whose version is unknown read nothing. With a single schema pass
     ``version=None``. Bytes after the record are ignored.
+
+    The walk is generated as SQL expressions, one ``selectExpr`` per step:
+    each column may refer to those defined before it (lateral aliases), and
+    Spark turns the list into a chain of projections. A varint is read with 64-bit
+    arithmetic: the next 8 bytes as a little-endian word, the first byte
+    without a continuation bit found by counting trailing zeros, and the
+    7-bit groups packed by three mask-and-shift steps.
     """
     compiled = {k: compile_schema(s) for k, s in schemas.items()}
     depth = max((len(ops) for ops, _ in compiled.values()), default=0)
-    b = F.col(payload)
-    cur, err, skip = f"{prefix}cur", f"{prefix}err", f"{prefix}skip"
-    known = F.lit(True) if version is None else version.isin(list(schemas))
-    df = df.withColumns(
-        {
-            cur: F.when(known & b.isNotNull(), F.lit(start)),
-            err: F.lit(None).cast("string"),
-            skip: F.lit(False),
-        }
-    )
+    b = f"`{payload}`"
+    ver = f"`{version}`" if version is not None else None
+    known = "true" if ver is None else f"({ver} IN ({', '.join(str(int(k)) for k in schemas)}))"
+    defs: list[tuple[str, str]] = []
+    temps: list[str] = []
+
+    def define(name: str, sql: str) -> str:
+        defs.append((name, sql))
+        return f"`{name}`"
+
+    c = define(f"{prefix}cur0", f"CASE WHEN {known} AND {b} IS NOT NULL THEN CAST({int(start)} AS BIGINT) END")
+    err = define(f"{prefix}err0", "CAST(NULL AS STRING)")
+    skip = define(f"{prefix}skip0", "false")
     needed: dict[int, set[str]] = {}
     for ops, slots in compiled.values():
         for slot in slots.values():
             if slot is not None:
                 needed.setdefault(slot.op, set()).add("s" if slot.kind in ("text", "bytes") else "v")
-    kept: list[str] = []
-    temps: list[str] = []
-    size_b = F.octet_length(b)
+    size_b = f"octet_length({b})"
+    m8, m16 = _sql_long(0x00FF00FF00FF00FF), _sql_long(0x0000FFFF0000FFFF)
+    masks = "array(" + ", ".join(_sql_long((1 << (8 * n)) - 1) for n in range(1, 8)) + ")"
     for i in range(depth):
 
-        def param(attr: str, cast: str = "int") -> Column:
-            return _by_version(
-                version, {k: (getattr(ops[i], attr) if i < len(ops) else None) for k, (ops, _) in compiled.items()}, cast
-            )
-
-        kind = param("kind")
-        w, b8, b9, vi, si = f"{prefix}w{i}", f"{prefix}b8_{i}", f"{prefix}b9_{i}", f"{prefix}v{i}", f"{prefix}s{i}"
-        c = F.col(cur)
-        kind_name, active_name = f"{prefix}kind{i}", f"{prefix}act{i}"
-        temps.extend([kind_name, active_name])
-        df = df.withColumns(
-            {
-                kind_name: kind,
-                active_name: c.isNotNull() & kind.isNotNull() & ~F.col(skip),
-                w: le_word(b, c),
-                b8: F.ascii(latin1(F.substr(b, c + 8, F.lit(1)))),
-                b9: F.ascii(latin1(F.substr(b, c + 9, F.lit(1)))),
-            }
+        def param(attr: str, sql_type: str = "INT", step: int = i) -> str:
+            per = {k: (getattr(ops[step], attr) if step < len(ops) else None) for k, (ops, _) in compiled.items()}
+            return _sql_by_version(ver, per, sql_type)
+
+        def n(tag: str, step: int = i) -> str:
+            return f"{prefix}{tag}{step}"
+
+        # Level 1: per-version parameters, the next 8 bytes as a little-endian
+        # word, and bytes 9 and 10. The word's byte swap is written inline;
+        # Spark evaluates its repeated parts once (subexpression elimination).
+        k = define(n("kind"), param("kind"))
+        branches = define(n("branches"), param("branches"))
+        size = define(n("size"), param("size"))
+        guards = define(n("guards"), param("guards_next", "BOOLEAN"))
+        vbranch = define(n("vbranch"), param("value_branch"))
+        be = f"CAST(conv(rpad(hex(substr({b}, {c}, 8)), 16, '0'), 16, -10) AS BIGINT)"
+        x1 = f"((shiftrightunsigned({be}, 8) & {m8}) | shiftleft({be} & {m8}, 8))"
+        x2 = f"((shiftrightunsigned({x1}, 16) & {m16}) | shiftleft({x1} & {m16}, 16))"
+        w = define(n("w"), f"(shiftrightunsigned({x2}, 32) | shiftleft({x2}, 32))")
+        b8 = define(n("b8_"), f"ascii(decode(substr({b}, {c} + 8, 1), 'ISO-8859-1'))")
+        b9 = define(n("b9_"), f"ascii(decode(substr({b}, {c} + 9, 1), 'ISO-8859-1'))")
+        # Level 2: the varint's length.
+        act = define(n("act"), f"({c} IS NOT NULL AND {k} IS NOT NULL AND NOT {skip})")
+        stops = f"shiftrightunsigned((~{w}) & {_sql_long(0x8080808080808080)}, 7)"
+        ln = define(
+            n("len"),
+            f"CASE WHEN {stops} != 0 THEN shiftright(bit_count(({stops} & (0L - {stops})) - 1L), 3) + 1 "
+            f"WHEN {b8} < 128 THEN 9 WHEN {b9} < 128 THEN 10 END",
         )
-        k, act = F.col(kind_name), F.col(active_name)
-        wc, b8c, b9c = F.col(w), F.col(b8), F.col(b9)
-        ln_name, val_name = f"{prefix}len{i}", f"{prefix}val{i}"
-        df = df.withColumn(ln_name, varint_length(wc, b8c, b9c))
-        df = df.withColumn(val_name, varint_value(wc, b8c, b9c, F.col(ln_name)))
-        ln, val = F.col(ln_name), F.col(val_name)
-        found = ln.isNotNull() & (c + ln - 1 <= size_b)
-        after = c + ln
-        int_ok = val.between(-(2**31), 2**31 - 1)
-        small_ok = found & (ln <= 5) & int_ok
-        branches = param("branches")
-        byte0 = wc.bitwiseAND(F.lit(255))
-        size = param("size")
-        ok = (
-            F.when(k == OP_LONG, found)
-            .when(k == OP_INT, found & int_ok)
-            .when(k == OP_INDEX, small_ok & (val >= 0) & (val < branches))
-            .when(k == OP_BYTES, small_ok & (val >= 0) & (after + val - 1 <= size_b))
-            .when(k == OP_FIXED, c + size - 1 <= size_b)
-            .when(k == OP_BOOL, (c <= size_b) & (byte0 <= 1))
+        # Level 3: its value, the 7-bit groups packed and zigzag-decoded.
+        q0 = f"({w} & (CASE WHEN {ln} >= 8 THEN -1L ELSE element_at({masks}, {ln}) END) & {_sql_long(0x7F7F7F7F7F7F7F7F)})"
+        q1 = f"(({q0} & {_sql_long(0x007F007F007F007F)}) | shiftrightunsigned({q0} & {_sql_long(0x7F007F007F007F00)}, 1))"
+        q2 = f"(({q1} & {_sql_long(0x00003FFF00003FFF)}) | shiftrightunsigned({q1} & {_sql_long(0x3FFF00003FFF0000)}, 2))"
+        z = (
+            f"(({q2} & {_sql_long(0x000000000FFFFFFF)}) | shiftrightunsigned({q2} & {_sql_long(0x0FFFFFFF00000000)}, 4)"
+            f" | (CASE WHEN {ln} >= 9 THEN shiftleft(CAST({b8} AS BIGINT) & 127L, 56) ELSE 0L END)"
+            f" | (CASE WHEN {ln} >= 10 THEN shiftleft(CAST({b9} AS BIGINT) & 1L, 63) ELSE 0L END))"
         )
-        reason = F.when((k == OP_INT) & found & ~int_ok, F.lit(REASON_INT_RANGE)).otherwise(F.lit(REASON_PAYLOAD))
-        moved = (
-            F.when(k.isin(OP_LONG, OP_INT, OP_INDEX), after)
-            .when(k == OP_BYTES, after + val)
-            .when(k == OP_FIXED, c + size)
-            .when(k == OP_BOOL, c + 1)
+        val = define(n("val"), f"(shiftrightunsigned({z}, 1) ^ (0L - ({z} & 1L)))")
+        found = f"({ln} IS NOT NULL AND {c} + {ln} - 1 <= {size_b})"
+        after = f"({c} + {ln})"
+        int_ok = f"({val} BETWEEN -2147483648 AND 2147483647)"
+        small_ok = f"({found} AND {ln} <= 5 AND {int_ok})"
+        byte0 = f"({w} & 255L)"
+        ok = define(
+            n("ok"),
+            f"CASE WHEN {k} = {OP_LONG} THEN {found} "
+            f"WHEN {k} = {OP_INT} THEN {found} AND {int_ok} "
+            f"WHEN {k} = {OP_INDEX} THEN {small_ok} AND {val} >= 0 AND {val} < {branches} "
+            f"WHEN {k} = {OP_BYTES} THEN {small_ok} AND {val} >= 0 AND {after} + {val} - 1 <= {size_b} "
+            f"WHEN {k} = {OP_FIXED} THEN {c} + {size} - 1 <= {size_b} "
+            f"WHEN {k} = {OP_BOOL} THEN {c} <= {size_b} AND {byte0} <= 1 END",
         )
-        good = act & ok
-        new = {
-            cur: F.when(~act, c).when(ok, moved),
-            err: F.coalesce(F.col(err), F.when(act & ~ok, reason)),
-            skip: F.coalesce(
-                act & (k == OP_INDEX) & param("guards_next", "boolean") & (val != param("value_branch")), F.lit(False)
-            ),
-        }
+        good = f"({act} AND {ok})"
         if "v" in needed.get(i, ()):
-            new[vi] = F.when(good, F.when(k == OP_BOOL, byte0).otherwise(val))
-            kept.append(vi)
+            define(n("v"), f"CASE WHEN {good} THEN (CASE WHEN {k} = {OP_BOOL} THEN {byte0} ELSE {val} END) END")
         if "s" in needed.get(i, ()):
-            new[si] = F.when(
-                good,
-                F.when(k == OP_BYTES, F.substr(b, after, val)).when(k == OP_FIXED, F.substr(b, c, size)),
+            define(
+                n("s"),
+                f"CASE WHEN {good} THEN (CASE WHEN {k} = {OP_BYTES} THEN substr({b}, {after}, {val}) "
+                f"WHEN {k} = {OP_FIXED} THEN substr({b}, {c}, {size}) END) END",
             )
-            kept.append(si)
-        # Work columns stay until the end: a projection that passes all its
-        # input through lets Spark generate each step as its own method,
-        # small enough for the JIT to compile.
-        df = df.withColumns(new)
-        temps.extend([w, b8, b9, ln_name, val_name])
+        moved = (
+            f"CASE WHEN {k} IN ({OP_LONG}, {OP_INT}, {OP_INDEX}) THEN {after} WHEN {k} = {OP_BYTES} THEN {after} + {val} "
+            f"WHEN {k} = {OP_FIXED} THEN {c} + {size} WHEN {k} = {OP_BOOL} THEN {c} + 1 END"
+        )
+        reason = (
+            f"CASE WHEN {k} = {OP_INT} AND {found} AND NOT {int_ok} THEN '{REASON_INT_RANGE}' ELSE '{REASON_PAYLOAD}' END"
+        )
+        c_next = define(n("cur", i + 1), f"CASE WHEN NOT {act} THEN {c} WHEN {ok} THEN {moved} END")
+        err = define(n("err", i + 1), f"coalesce({err}, CASE WHEN {act} AND NOT {ok} THEN {reason} END)")
+        skip = define(
+            n("skip", i + 1), f"coalesce({act} AND {k} = {OP_INDEX} AND {guards} AND {val} != {vbranch}, false)"
+        )
+        c = c_next
+        # One select per step keeps each chain of lateral aliases short; the
+        # step's scratch columns are dropped after it, so few columns stay
+        # live and Spark can generate each projection as its own method.
+        df = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in defs])
+        keep = {n("cur", i + 1), n("err", i + 1), n("skip", i + 1), n("v"), n("s")}
+        scratch = [name for name, _ in defs if name not in keep]
+        scratch += [x for x in (n("cur"), n("err"), n("skip")) if x in df.columns]
+        df = df.drop(*scratch)
+        temps.extend(name for name, _ in defs if name in keep)
+        defs.clear()
+    if defs:
+        df = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in defs])
+        temps.extend(name for name, _ in defs)
     values: dict[int, dict[str, Column]] = {}
     for key, (ops, slots) in compiled.items():
         fields: dict[str, Column] = {}
@@ -514,7 +556,7 @@ def decode_versions(
             else:
                 fields[name] = scol
         values[key] = fields
-    plan = DecodePlan(values, F.col(err), [cur, err, skip, *kept, *temps])
+    plan = DecodePlan(values, F.col(err.strip("`")), temps)
     return df, plan
 
 

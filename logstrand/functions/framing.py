@@ -95,7 +95,7 @@ def decode_framed(
     v = F.col(value_col)
     df = df.withColumn(sid, frame_schema_id(v))
     sid_c = F.col(sid)
-    df, plan = decode_versions(df, value_col, schemas, sid_c, HEADER_BYTES + 1, prefix="_fr_")
+    df, plan = decode_versions(df, value_col, schemas, sid, HEADER_BYTES + 1, prefix="_fr_")
     err = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(sid_c.isNull(), F.lit(REASON_MAGIC))

@@ -120,3 +120,29 @@ def merge_changelog_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("record.segment").alias("segment"),
     )
     return cl.live_latest(good, ["key"], ["name", "val2", "segment", "offset", "timestamp"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the queries here return.
+
+COMPACT_CHANGELOG_SQL = """
+SELECT partition, key, value, "offset", timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS rn
+      FROM (SELECT DISTINCT * FROM account_changes) WHERE key IS NOT NULL)
+WHERE rn = 1
+"""
+
+LATEST_BY_KEY_SQL = """
+SELECT CAST(CASE WHEN CAST(('0x' || hex(key)) AS UBIGINT)::HUGEINT >= 9223372036854775808 THEN CAST(('0x' || hex(key)) AS UBIGINT)::HUGEINT - 18446744073709551616 ELSE CAST(('0x' || hex(key)) AS UBIGINT)::HUGEINT END AS BIGINT) AS key, partition, "offset", timestamp, value
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, partition DESC) AS rn
+      FROM (SELECT DISTINCT * FROM account_changes) WHERE octet_length(key) = 8)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+DROP_UNCHANGED_UPDATES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM account_changes),
+k AS (SELECT *, lag(value) OVER w AS pv, row_number() OVER w AS rn FROM r WHERE key IS NOT NULL
+      WINDOW w AS (PARTITION BY partition, key ORDER BY "offset"))
+SELECT partition, "offset", key, value, timestamp FROM k WHERE rn = 1 OR pv IS DISTINCT FROM value
+UNION ALL
+SELECT partition, "offset", key, value, timestamp FROM r WHERE key IS NULL
+"""

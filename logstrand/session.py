@@ -21,10 +21,6 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Generated methods above ~8 KB of bytecode are never JIT-compiled by the
-    # JVM; at this limit Spark splits such stages instead. The Avro decode
-    # walks produce wide projections that would otherwise cross it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
