@@ -24,6 +24,7 @@ from logstrand.sources.topics import (
     TEXT_RECORDS,
     TRIPLE_RECORDS,
     distinct_records,
+    project_records,
     read_all_topics,
     read_records,
     read_topic,
@@ -35,14 +36,17 @@ CONSUMED_TABLES = [ACCOUNT_CHANGES, LONG_KEY_RECORDS, TEXT_RECORDS, TRIPLE_RECOR
 HOT_KEYS = 10
 
 
-def all_records(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    return distinct_records(read_all_topics(spark, data_dir, names))
+def all_records(
+    spark: SparkSession, data_dir: str, names: list[str] | None = None, columns: dict | list[str] | None = None
+) -> DataFrame:
+    """Distinct records of several topic tables, projected to ``columns`` before deduplication."""
+    return distinct_records(project_records(read_all_topics(spark, data_dir, names), columns))
 
 
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and topic partition: committed position, end of the log, records still to read."""
     positions = cm.group_positions(cm.commits_table(spark, data_dir).distinct())
-    recs = all_records(spark, data_dir, CONSUMED_TABLES).select("topic", "partition", "offset")
+    recs = all_records(spark, data_dir, CONSUMED_TABLES, columns=[])
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     behind = (
         recs.join(F.broadcast(positions), ["topic", "partition"])
@@ -77,7 +81,7 @@ def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records stamped earlier than some record before them in their partition, and by how much."""
-    recs = all_records(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    recs = all_records(spark, data_dir, columns=["timestamp"])
     seen = with_running_max_before(recs, ["topic", "partition"], ["offset"], epoch_ms("timestamp"), "_max_before")
     late = seen.filter(F.col("_max_before") > epoch_ms("timestamp"))
     return late.select(
@@ -88,7 +92,7 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys found in more than one partition of their topic, which breaks per-key ordering."""
-    recs = all_records(spark, data_dir).filter(F.col("key").isNotNull())
+    recs = all_records(spark, data_dir, columns=["key"]).filter(F.col("key").isNotNull())
     agg = recs.groupBy("topic", "key").agg(
         F.array_sort(F.collect_set("partition")).alias("partitions"), F.count(F.lit(1)).cast("bigint").alias("records")
     )
@@ -97,12 +101,13 @@ def key_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition and UTC hour: records, tombstones, null keys, bytes and the largest value."""
-    recs = all_records(spark, data_dir)
-    kb, vb = F.coalesce(F.octet_length("key"), F.lit(0)), F.coalesce(F.octet_length("value"), F.lit(0))
+    sizes = {"timestamp": F.col("timestamp"), "kb": F.octet_length("key"), "vb": F.octet_length("value")}
+    recs = all_records(spark, data_dir, columns=sizes)
+    kb, vb = F.coalesce(F.col("kb"), F.lit(0)), F.coalesce(F.col("vb"), F.lit(0))
     return recs.groupBy("topic", "partition", hour_start("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.count(F.when(F.col("value").isNull(), 1)).cast("bigint").alias("tombstones"),
-        F.count(F.when(F.col("key").isNull(), 1)).cast("bigint").alias("null_keys"),
+        F.count(F.when(F.col("vb").isNull(), 1)).cast("bigint").alias("tombstones"),
+        F.count(F.when(F.col("kb").isNull(), 1)).cast("bigint").alias("null_keys"),
         F.sum(kb).cast("bigint").alias("key_bytes"),
         F.sum(vb).cast("bigint").alias("value_bytes"),
         F.max(vb).cast("bigint").alias("max_value_bytes"),
@@ -111,7 +116,7 @@ def topic_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, data_dir: str, k: int = HOT_KEYS) -> DataFrame:
     """Per topic, the k keys with the most records and their share of the topic."""
-    recs = all_records(spark, data_dir)
+    recs = all_records(spark, data_dir, columns=["key"])
     totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
     counts = recs.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     top = top_k(counts, ["topic"], [F.desc("records"), F.asc("key")], k)
@@ -217,8 +222,8 @@ def approx_distinct_keys_per_hour(spark: SparkSession, data_dir: str, rsd: float
 
 def approx_value_size_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per topic: exact count and maximum of value sizes, estimated 50th, 90th and 99th percentiles."""
-    recs = all_records(spark, data_dir).filter(F.col("value").isNotNull())
-    size = F.octet_length("value")
+    recs = all_records(spark, data_dir, columns={"size": F.octet_length("value")}).filter(F.col("size").isNotNull())
+    size = F.col("size")
     q = F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy)
     agg = recs.groupBy("topic").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"), q.alias("_q"), F.max(size).cast("bigint").alias("max_bytes")
@@ -237,7 +242,7 @@ def approx_heavy_hitter_keys(spark: SparkSession, data_dir: str, support: float
     per task, spilling beyond memory), so the counts are exact, which meets
     any error bound a sketch would be allowed.
     """
-    recs = all_records(spark, data_dir)
+    recs = all_records(spark, data_dir, columns=["key"])
     totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
     counts = recs.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_records"))
     out = counts.join(F.broadcast(totals), "topic").filter(F.col("est_records") >= F.lit(support) * F.col("total"))

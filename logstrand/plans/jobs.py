@@ -221,7 +221,7 @@ def number_names_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the names topic numbered 1, 2, 3, ... in (offset, partition) order."""
-    d = read_records(spark, data_dir, LONG_KEY_RECORDS)
+    d = read_records(spark, data_dir, LONG_KEY_RECORDS, columns=[])
     return number_rows(d, ["offset", "partition"], "seq").select("partition", "offset", "seq")
 
 
@@ -457,7 +457,7 @@ def hourly_change_counts(changes: DataFrame) -> DataFrame:
 
 def hourly_change_counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-account hourly change counts with their windowed-key topic records."""
-    return hourly_change_counts(read_records(spark, data_dir, ACCOUNT_CHANGES)).select(
+    return hourly_change_counts(read_records(spark, data_dir, ACCOUNT_CHANGES, columns=["key", "timestamp"])).select(
         "account", "window_start", "count", "key", "value"
     )
 

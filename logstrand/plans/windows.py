@@ -56,7 +56,7 @@ def ranked_list_latest(spark: SparkSession, data_dir: str, k: int = TOP_AMOUNTS)
 
 def top_accounts_per_hour_ranked(spark: SparkSession, data_dir: str, k: int = TOP_ACCOUNTS_PER_HOUR) -> DataFrame:
     """Per UTC hour, the k accounts with the most changes, published as a ranked list."""
-    ch = read_records(spark, data_dir, ACCOUNT_CHANGES).filter(is_long_key("key"))
+    ch = read_records(spark, data_dir, ACCOUNT_CHANGES, columns=["key", "timestamp"]).filter(is_long_key("key"))
     counts = ch.groupBy(long_key("key").alias("account"), hour_start("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -82,15 +82,35 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def read_records(spark: SparkSession, data_dir: str, name: str, topic: str | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    topic: str | None = None,
+    columns: dict[str, F.Column] | list[str] | None = None,
+) -> DataFrame:
     """Distinct records of a topic table, optionally of one topic only.
 
     The topic filter is applied before deduplication so it reaches the scan.
+    ``columns`` keeps only those columns (or named expressions) besides the
+    record identity: copies are identical in every column, so deduplicating
+    the projection is exact, the scan reads only what is named, and large
+    values never enter the deduplication shuffle.
     """
     df = read_topic(spark, data_dir, name)
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
-    return distinct_records(df)
+    return distinct_records(project_records(df, columns))
+
+
+def project_records(df: DataFrame, columns: dict[str, F.Column] | list[str] | None) -> DataFrame:
+    if columns is None:
+        return df
+    if isinstance(columns, dict):
+        extra = [e.alias(n) for n, e in columns.items()]
+    else:
+        extra = [F.col(c) for c in columns if c not in RECORD_ID]
+    return df.select(*RECORD_ID, *extra)
 
 
 def read_all_topics(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
