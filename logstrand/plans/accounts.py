@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logstrand.functions.binary import is_long_key, long_key
 from logstrand.functions.framing import decode_framed
 from logstrand.sources import registry as reg
+from logstrand.session import work_root
 from logstrand.sources.topics import ACCOUNT_CHANGES, read_records
 
 # Fields of every account schema version, aligned by name.
@@ -49,3 +50,24 @@ def is_decoded() -> F.Column:
 def is_bad() -> F.Column:
     """A non-null value that does not decode under a registered id."""
     return F.col("decode_error").isNotNull() & (F.col("decode_error") != TOMBSTONE)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a decoded projection once to the checkpoint folder and read on from there.
+
+    Jobs that use decoded changes in several branches (numbering needs a
+    count pass and a numbering pass) would otherwise decode in each; the
+    checkpoint holds only the small decoded columns and cuts the lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def decoded_changes(spark: SparkSession, data_dir: str, registry=None) -> DataFrame:
+    """Account changes reduced to what the changelog jobs read, decoded once and materialized."""
+    registry = registry if registry is not None else reg.load(spark, data_dir)
+    d = decode_accounts(read_records(spark, data_dir, ACCOUNT_CHANGES), registry)
+    return materialize(
+        d.select("topic", "partition", "offset", "timestamp", "key", "value", "account", "schema_id", "record",
+                 "decode_error")
+    )

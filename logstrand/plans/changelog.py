@@ -44,7 +44,7 @@ def changelog_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.datet
 
 def account_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account version with its validity interval (a slowly changing dimension)."""
-    ch = acc.keyed(acc.account_changes(spark, data_dir)).filter(~acc.is_bad())
+    ch = acc.keyed(acc.decoded_changes(spark, data_dir)).filter(~acc.is_bad())
     ch = ch.select(
         F.col("account"), "offset", "partition", "timestamp", "value",
         F.col("record.name").alias("name"), F.col("record.val2").alias("val2"),
@@ -62,7 +62,7 @@ def drop_unchanged_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: changes, deletes, bad records, renames, first/last time, final val2, liveness."""
-    ch = acc.keyed(acc.account_changes(spark, data_dir))
+    ch = acc.keyed(acc.decoded_changes(spark, data_dir))
     order = F.struct("offset", "partition")
     totals = ch.groupBy("account").agg(
         F.count(F.lit(1)).alias("changes"),

@@ -260,8 +260,7 @@ def remap_account_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Framed account changes remapped to raw Avro (id, name, counter), every change published, tombstones too."""
     registry = reg.load(spark, data_dir)
     target = reg.schema_for(registry, reg.ID_NAME_COUNTER_ID)
-    changes = acc.decode_accounts(read_records(spark, data_dir, ACCOUNT_CHANGES), registry)
-    out, _ = remap_changes(changes, target)
+    out, _ = remap_changes(acc.decoded_changes(spark, data_dir, registry), target)
     return out.select("partition", "offset", "key", "id", "name", "counter", "value")
 
 
