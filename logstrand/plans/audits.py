@@ -356,3 +356,110 @@ SELECT partition, schema_id, count(*) AS records,
        min(timestamp) AS first_ts, max(timestamp) AS last_ts
 FROM g GROUP BY partition, schema_id
 """
+
+
+# ---------------------------------------------------------------- further operations reports
+
+DAY_MS = 86_400_000
+
+
+def consumer_group_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commit of every group in time order, with the step from its previous commit.
+
+    A negative step is a reset: the group moved its position backwards.
+    Commits are ordered by time, then offset; repeated commit rows count once.
+    """
+    commits = cm.commits_table(spark, data_dir).select(
+        "group_id", "topic", "partition", "committed_offset", "committed_at"
+    ).distinct()
+    commits = commits.withColumn("_ms", F.unix_millis("committed_at"))
+    with_prev = with_previous(
+        commits, ["group_id", "topic", "partition"], ["_ms", "committed_offset"],
+        {"offset": F.col("committed_offset")}, out_col="_prev", width=DAY_MS,
+    )
+    step = F.col("committed_offset") - F.col("_prev.offset")
+    return with_prev.select(
+        "group_id", "topic", "partition", "committed_at", "committed_offset",
+        F.col("_prev.offset").alias("previous_offset"), step.alias("step"),
+        F.coalesce(step < 0, F.lit(False)).alias("is_reset"),
+    )
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records each topic's ingest would quarantine, per topic, reason and UTC hour.
+
+    Account changes follow the remap job's checks, names the long-key check,
+    triples the raw Avro decode, hourly counts the windowed-key checks and
+    amount lists the ranked-list checks.
+    """
+    from logstrand.plans import ingest
+    from logstrand.plans import jobs
+
+    parts = [
+        jobs.bad_record_quarantine(spark, data_dir).select("partition", "offset", "reason").withColumn(
+            "table", F.lit(ACCOUNT_CHANGES)
+        ),
+        ingest.long_topic_quarantine(spark, data_dir).select("partition", "offset", "reason").withColumn(
+            "table", F.lit(LONG_KEY_RECORDS)
+        ),
+        ingest.avro_topic_quarantine(spark, data_dir).select("partition", "offset", "reason").withColumn(
+            "table", F.lit(TRIPLE_RECORDS)
+        ),
+        ingest.windowed_topic_quarantine(spark, data_dir).select("partition", "offset", "reason").withColumn(
+            "table", F.lit("windowed_counts")
+        ),
+        ingest.ranked_list_quarantine(spark, data_dir).select("partition", "offset", "reason").withColumn(
+            "table", F.lit("ranked_lists")
+        ),
+    ]
+    bad = parts[0]
+    for p in parts[1:]:
+        bad = bad.unionByName(p)
+    stamps = all_records(spark, data_dir, columns=["timestamp"]).withColumn(
+        "table",
+        F.when(F.col("topic") == "crm.accounts.cdc", F.lit(ACCOUNT_CHANGES))
+        .when(F.col("topic") == "crm.accounts.names", F.lit(LONG_KEY_RECORDS))
+        .when(F.col("topic") == "ops.triples", F.lit(TRIPLE_RECORDS))
+        .when(F.col("topic") == "accounts.changes.hourly", F.lit("windowed_counts"))
+        .when(F.col("topic") == "accounts.top_amounts", F.lit("ranked_lists")),
+    )
+    joined = bad.join(stamps, ["table", "partition", "offset"])
+    return joined.groupBy("topic", "reason", hour_start("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records")
+    )
+
+
+def schema_rollout_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per writer schema id and partition: first and last offset and time the id was written."""
+    recs = read_records(spark, data_dir, ACCOUNT_CHANGES, columns={"timestamp": F.col("timestamp"),
+                                                                    "schema_id": frame_schema_id("value")})
+    framed = recs.filter(F.col("schema_id").isNotNull())
+    return framed.groupBy("schema_id", "partition").agg(
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+    )
+
+
+SCHEMA_ROLLOUT_TIMELINE_SQL = """
+WITH f AS (
+  SELECT partition, "offset", timestamp,
+         CAST(CAST(('0x' || substr(hex(value), 3, 8)) AS UINTEGER) AS BIGINT) AS u
+  FROM (SELECT DISTINCT * FROM account_changes)
+  WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00')
+SELECT CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INTEGER) AS schema_id, partition,
+       min("offset") AS first_offset, max("offset") AS last_offset, min(timestamp) AS first_ts,
+       max(timestamp) AS last_ts, count(*) AS records
+FROM f GROUP BY ALL
+"""
+
+CONSUMER_GROUP_POSITION_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, partition, committed_offset, committed_at FROM consumer_commits),
+p AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                             ORDER BY committed_at, committed_offset) AS previous_offset FROM c)
+SELECT group_id, topic, partition, committed_at, committed_offset, previous_offset,
+       committed_offset - previous_offset AS step, coalesce(committed_offset < previous_offset, false) AS is_reset
+FROM p
+"""

@@ -25,6 +25,7 @@ from logstrand.functions.resolution import type_resolves, writer_can_feed
 from logstrand.operators import records as rec
 from logstrand.operators.ranking import top_k
 from logstrand.plans import accounts as acc
+from logstrand.session import new_run_dir
 from logstrand.sources import registry as reg
 from logstrand.sources.topics import (
     ACCOUNT_CHANGES,
@@ -140,8 +141,8 @@ def framed_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.quarantine(d, F.when(acc.is_bad(), F.col("decode_error")))
 
 
-def split_by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded account changes with their writer id and that version's fields, for routing per id."""
+def by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded account changes with their writer id and that version's fields."""
     d = acc.account_changes(spark, data_dir).filter(acc.is_decoded())
     return d.select(
         "partition", "offset", "key", "schema_id",
@@ -149,6 +150,21 @@ def split_by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route each decoded account change to a table per writer schema id; bad changes to a quarantine.
+
+    The tables are folders ``schema_id=<id>`` under one run folder, written in
+    one pass; the result is read back from them.
+    """
+    run = new_run_dir(spark, "by-version")
+    by_schema_version(spark, data_dir).write.mode("overwrite").partitionBy("schema_id").parquet(f"{run}/tables")
+    framed_topic_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{run}/quarantine")
+    back = spark.read.parquet(f"{run}/tables")
+    return back.select(
+        "partition", "offset", "key", F.col("schema_id").cast("int"), *[f for f, _ in acc.ACCOUNT_FIELDS]
+    )
+
+
 def framed_topic_publish(spark: SparkSession, data_dir: str, schema_id: int = 2) -> DataFrame:
     """Decoded account changes republished framed under one registered schema (id 2 by default)."""
     registry = reg.load(spark, data_dir)

@@ -9,6 +9,7 @@ unbounded table to the driver.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,5 +73,17 @@ def registered_ids(registry: DataFrame) -> DataFrame:
     return registry.select(F.col("schema_id").cast("int").alias("schema_id")).distinct()
 
 
+_CACHE: dict[tuple[str, str, float], dict[int, RegisteredSchema]] = {}
+
+
 def load(spark: SparkSession, data_dir: str) -> dict[int, RegisteredSchema]:
-    return load_registry(registry_table(spark, data_dir))
+    """The registry of ``data_dir``, read once per application and registry file version."""
+    path = os.path.join(data_dir, f"{SCHEMA_REGISTRY}.parquet")
+    try:
+        stamp = os.path.getmtime(path)
+    except OSError:
+        return load_registry(registry_table(spark, data_dir))
+    key = (spark.sparkContext.applicationId, path, stamp)
+    if key not in _CACHE:
+        _CACHE[key] = load_registry(registry_table(spark, data_dir))
+    return _CACHE[key]

@@ -29,6 +29,10 @@ CASES = {
     "start_from_timestamp": (jobs.start_from_timestamp, jobs.START_FROM_TIMESTAMP_SQL),
     "replay_from_offsets": (jobs.replay_from_offsets, jobs.REPLAY_FROM_OFFSETS_SQL),
     "subscription_resume": (jobs.subscription_resume, jobs.SUBSCRIPTION_RESUME_SQL),
+    "schema_rollout_timeline": (audits.schema_rollout_timeline, audits.SCHEMA_ROLLOUT_TIMELINE_SQL),
+    "consumer_group_position_history": (
+        audits.consumer_group_position_history, audits.CONSUMER_GROUP_POSITION_HISTORY_SQL
+    ),
 }
 
 
