@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logstrand.functions.binary import is_long_key, long_key
 from logstrand.functions.framing import decode_framed
 from logstrand.sources import registry as reg
-from logstrand.session import work_root
+from logstrand.session import new_run_dir
 from logstrand.sources.topics import ACCOUNT_CHANGES, read_records
 
 # Fields of every account schema version, aligned by name.
@@ -52,15 +52,18 @@ def is_bad() -> F.Column:
     return F.col("decode_error").isNotNull() & (F.col("decode_error") != TOMBSTONE)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a decoded projection once to the checkpoint folder and read on from there.
+def materialize(df: DataFrame, name: str = "decoded") -> DataFrame:
+    """Write a decoded projection once as a table in the checkpoint folder and read on from it.
 
     Jobs that use decoded changes in several branches (numbering needs a
-    count pass and a numbering pass) would otherwise decode in each; the
-    checkpoint holds only the small decoded columns and cuts the lineage.
+    count pass and a numbering pass) would otherwise decode in each. The
+    written table cuts the lineage, survives executor loss, and is computed
+    in one pass (an unpersisted ``checkpoint()`` would compute it twice).
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def decoded_changes(spark: SparkSession, data_dir: str, registry=None) -> DataFrame:

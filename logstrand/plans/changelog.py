@@ -11,15 +11,19 @@ from logstrand.functions.binary import is_long_key, long_key, low32
 from logstrand.operators import changelog as cl
 from logstrand.plans import accounts as acc
 from logstrand.session import new_run_dir
-from logstrand.sources.topics import ACCOUNT_CHANGES, read_records
+from logstrand.sources.topics import ACCOUNT_CHANGES, read_records, read_topic
 from logstrand.streaming.sinks import write_topic
 
 SNAPSHOT_TIME = dt.datetime(2026, 3, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def compact_changelog_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (partition, key bytes) the latest record, tombstones kept; values untouched."""
-    return cl.compact(read_records(spark, data_dir, ACCOUNT_CHANGES)).select(
+    """Per (partition, key bytes) the latest record, tombstones kept; values untouched.
+
+    Landing copies are identical, so the latest record is the same with or
+    without them: the reduction needs no deduplication shuffle.
+    """
+    return cl.compact(read_topic(spark, data_dir, ACCOUNT_CHANGES)).select(
         "partition", "key", "value", "offset", "timestamp"
     )
 
@@ -99,8 +103,12 @@ def counter_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current table behind the changelog: last raw value per long key, deleted keys removed."""
-    ch = read_records(spark, data_dir, ACCOUNT_CHANGES).filter(is_long_key("key"))
+    """Current table behind the changelog: last raw value per long key, deleted keys removed.
+
+    A latest-wins reduction is the same with or without landing copies, so
+    it reads the rows as landed and aggregates once.
+    """
+    ch = read_topic(spark, data_dir, ACCOUNT_CHANGES).filter(is_long_key("key"))
     ch = ch.withColumn("key", long_key("key"))
     return cl.live_latest(ch, ["key"], ["partition", "offset", "timestamp", "value"]).select(
         "key", "partition", "offset", "timestamp", "value"

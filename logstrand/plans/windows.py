@@ -10,7 +10,7 @@ from logstrand.functions.binary import hour_start, is_long_key, long_key, utc_da
 from logstrand.operators import changelog as cl
 from logstrand.operators.ranking import collect_ranked, top_k
 from logstrand.plans.ingest import ranked_rows, windowed_rows
-from logstrand.sources.topics import ACCOUNT_CHANGES, RANKED_LISTS, WINDOWED_COUNTS, read_records
+from logstrand.sources.topics import ACCOUNT_CHANGES, RANKED_LISTS, WINDOWED_COUNTS, read_records, read_topic
 
 TOP_PER_WINDOW = 3
 TOP_ACCOUNTS_PER_HOUR = 5
@@ -18,8 +18,11 @@ TOP_AMOUNTS = 3
 
 
 def final_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (key text, window start) the update with the largest offset decides; deleted windows dropped."""
-    d = windowed_rows(read_records(spark, data_dir, WINDOWED_COUNTS)).filter(F.col("_bad").isNull())
+    """Per (key text, window start) the update with the largest offset decides; deleted windows dropped.
+
+    Landing copies cannot change which update is latest, so no deduplication is needed.
+    """
+    d = windowed_rows(read_topic(spark, data_dir, WINDOWED_COUNTS)).filter(F.col("_bad").isNull())
     d = d.select(F.col("wkey").alias("key"), "window_start", "count", "offset", "partition", "value")
     return cl.live_latest(d, ["key", "window_start"], ["count", "offset"])
 
@@ -46,7 +49,7 @@ def top_keys_per_window_from_counts(spark: SparkSession, data_dir: str, k: int =
 
 def ranked_list_latest(spark: SparkSession, data_dir: str, k: int = TOP_AMOUNTS) -> DataFrame:
     """Each account's current top k amounts: its latest well-formed list replaces earlier ones."""
-    d = ranked_rows(read_records(spark, data_dir, RANKED_LISTS)).filter(is_long_key("key") & F.col("_bad").isNull())
+    d = ranked_rows(read_topic(spark, data_dir, RANKED_LISTS)).filter(is_long_key("key") & F.col("_bad").isNull())
     d = d.select(long_key("key").alias("key"), "offset", "partition", "items")
     latest = cl.latest_per_key(d, ["key"], ["items"])
     return latest.select("key", F.posexplode("items")).select(
