@@ -321,19 +321,30 @@ def read_from_group(records: DataFrame, commits: DataFrame, group_id: str, topic
     return cm.records_from_positions(records, positions)
 
 
-def store_positions(spark: SparkSession, read: DataFrame, group_id: str, path: str) -> None:
-    """Save the group's new position per partition: last offset read plus one."""
-    sinks.write_table(cm.next_positions(read, group_id), path, mode="append")
+def consume_group(
+    spark: SparkSession, records: DataFrame, commits: DataFrame, group_id: str, topic: str, state_dir: str
+) -> DataFrame:
+    """Records a group reads on this run, from its stored (or else committed) positions.
+
+    The new positions, last offset read plus one, are stored in
+    ``state_dir`` before returning; the returned records are those at or
+    above the positions this run started from.
+    """
+    store = cm.PositionStore(spark, state_dir)
+    positions = store.current(commits, group_id, topic)
+    read = cm.records_from_positions(records, positions)
+    store.advance(positions, read)
+    return read
 
 
 def export_text_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """JDBC rows from the group's committed position as text lines: the value followed by '1'."""
     recs = read_records(spark, data_dir, TEXT_RECORDS, topic=JDBC_ROWS_TOPIC)
-    read = read_from_group(recs, cm.commits_table(spark, data_dir), JDBC_GROUP, JDBC_ROWS_TOPIC)
-    out = read.select("topic", "partition", "offset", rec.suffixed(utf8_text("value"), EXPORT_SUFFIX).alias("line"))
     run = new_run_dir(spark, "export-text")
+    read = consume_group(spark, recs, cm.commits_table(spark, data_dir), JDBC_GROUP, JDBC_ROWS_TOPIC,
+                         f"{run}/positions")
+    out = read.select("topic", "partition", "offset", rec.suffixed(utf8_text("value"), EXPORT_SUFFIX).alias("line"))
     sinks.write_text(out, "line", f"{run}/text")
-    store_positions(spark, out, JDBC_GROUP, f"{run}/positions")
     return out.select("partition", "offset", "line")
 
 
@@ -347,11 +358,13 @@ def triple_line(record) -> F.Column:
 def export_triple_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw Avro triple topic from the group's position as 'str1= a, str2= b, int1=n' lines."""
     recs = read_records(spark, data_dir, TRIPLE_RECORDS)
-    read = read_from_group(recs, cm.commits_table(spark, data_dir), TRIPLES_GROUP, "ops.triples")
+    state = new_run_dir(spark, "export-triples-positions")
+    read = consume_group(spark, recs, cm.commits_table(spark, data_dir), TRIPLES_GROUP, "ops.triples", state)
     return export_triple_lines(spark, data_dir, read)
 
 
-def export_triple_lines(spark: SparkSession, data_dir: str, read: DataFrame, group_id: str = TRIPLES_GROUP) -> DataFrame:
+def export_triple_lines(spark: SparkSession, data_dir: str, read: DataFrame) -> DataFrame:
+    """Decode triples read by a group into labelled lines; write them and the quarantine."""
     schema = reg.schema_for(reg.load(spark, data_dir), reg.TRIPLE_ID)
     dec = decode_raw(read, "value", schema)
     good = dec.filter(F.col("decode_error").isNull()).select(
@@ -360,16 +373,14 @@ def export_triple_lines(spark: SparkSession, data_dir: str, read: DataFrame, gro
     run = new_run_dir(spark, "export-triples")
     sinks.write_text(good, "line", f"{run}/text")
     sinks.write_table(rec.quarantine(dec, "decode_error"), f"{run}/quarantine")
-    store_positions(spark, read, group_id, f"{run}/positions")
     return good.select("partition", "offset", "key", "line")
 
 
 def subscription_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account topic read under a group: each partition from its committed position; new positions stored."""
     recs = read_records(spark, data_dir, ACCOUNT_CHANGES)
-    read = read_from_group(recs, cm.commits_table(spark, data_dir), AUDIT_GROUP, ACCOUNTS_TOPIC)
-    run = new_run_dir(spark, "subscription")
-    store_positions(spark, read, AUDIT_GROUP, f"{run}/positions")
+    state = new_run_dir(spark, "subscription")
+    read = consume_group(spark, recs, cm.commits_table(spark, data_dir), AUDIT_GROUP, ACCOUNTS_TOPIC, state)
     return read.select(*ENVELOPE_COLUMNS)
 
 

@@ -44,8 +44,38 @@ def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFram
     )
 
 
-def next_positions(read: DataFrame, group_id: str) -> DataFrame:
-    """The position to store after a run: last offset read plus one, per partition."""
-    return read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("position")).withColumn(
-        "group_id", F.lit(group_id)
-    )
+class PositionStore:
+    """A consumer group's positions per topic partition, saved after each run.
+
+    Each run writes the whole position table of the group under ``run=<n>``;
+    the newest complete run holds the group's position. Before the first
+    run, positions come from the commit history. A run that reads nothing
+    new writes the same positions again, so a rerun reads nothing.
+    """
+
+    PREFIX = "run="
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _runs(self) -> list[int]:
+        from logstrand.streaming.runner import committed_batches
+
+        return committed_batches(self.spark, self.path, self.PREFIX)
+
+    def current(self, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
+        runs = self._runs()
+        if runs:
+            stored = self.spark.read.parquet(f"{self.path}/{self.PREFIX}{runs[-1]}")
+            return stored.filter((F.col("group_id") == group_id) & (F.col("topic") == topic))
+        return group_positions(commits.distinct(), group_id, topic)
+
+    def advance(self, positions: DataFrame, read: DataFrame) -> None:
+        """Store last offset read plus one per partition; partitions with nothing read keep theirs."""
+        runs = self._runs()
+        nxt = read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        merged = positions.join(nxt, ["topic", "partition"], "left").select(
+            "group_id", "topic", "partition", F.coalesce("_next", "position").cast("bigint").alias("position")
+        )
+        merged.write.mode("overwrite").parquet(f"{self.path}/{self.PREFIX}{(runs[-1] + 1) if runs else 0}")
