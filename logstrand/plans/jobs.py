@@ -49,6 +49,7 @@ from logstrand.sources.topics import (
     read_records,
 )
 from logstrand.streaming import sinks
+from logstrand.streaming.merge import merge_batch
 from logstrand.streaming.runner import SequenceStore, read_batches, run_batches
 
 SUFFIX = "aggiuntina"
@@ -577,3 +578,79 @@ SELECT t.key, t.value, t.topic, t.partition, t."offset", t.timestamp
 FROM (SELECT DISTINCT * FROM account_changes) t JOIN pos p ON t.topic = p.topic AND t.partition = p.partition
 WHERE t."offset" >= p.position
 """
+
+
+# ---------------------------------------------------------------- further stream runners
+
+
+def latest_by_key_updates(stream: DataFrame) -> DataFrame:
+    """A changelog stream reduced to each key's latest change, for update-mode output.
+
+    Every micro-batch emits the keys it changed with their latest change;
+    a key whose latest change is a delete is emitted with a null value (a
+    tombstone), so a downstream table can drop it.
+    """
+    keyed = stream.filter(is_long_key("key")).withColumn("long_key", long_key("key"))
+    latest = F.max_by(F.struct("partition", "offset", "timestamp", "value"), F.struct("offset", "partition"))
+    return keyed.groupBy(F.col("long_key").alias("key")).agg(latest.alias("_l")).select(
+        "key", "_l.partition", "_l.offset", "_l.timestamp", "_l.value"
+    )
+
+
+def run_latest_by_key_stream(source: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Publish per-key latest changes of a changelog stream; each batch's updates land in their own folder."""
+    q = (
+        latest_by_key_updates(source).writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: sinks.write_batch_parquet(b, out_dir, i))
+        .option("checkpointLocation", checkpoint)
+    )
+    q = (q.trigger(availableNow=True) if available_now else q).start()
+    if available_now:
+        q.awaitTermination()
+    return q
+
+
+def run_sequence_stream(spark, source: DataFrame, run_dir: str, available_now: bool = True):
+    """Number a topic stream 1, 2, 3, ... across batches and restarts; a replayed batch keeps its numbers."""
+    store = SequenceStore(spark, f"{run_dir}/sequence")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        base = store.base(batch_id)
+        numbered = number_rows(batch.select("topic", "partition", "offset"), ["offset", "partition"], "seq", base + 1)
+        numbered.persist()
+        try:
+            end = numbered.agg(F.max("seq")).collect()[0][0]
+            sinks.write_batch_parquet(numbered, f"{run_dir}/numbers", batch_id)
+        finally:
+            numbered.unpersist()
+        store.save(batch_id, base if end is None else int(end))
+
+    return run_batches(source.dropDuplicates(RECORD_ID), step, f"{run_dir}/checkpoint", available_now)
+
+
+def run_merge_stream(spark, source: DataFrame, registry, table: str, checkpoint: str, available_now: bool = True):
+    """Merge a stream of account changes into a current-accounts table, one version per batch.
+
+    Bad changes (null or non-8-byte key, undecodable value, null name or
+    val2) are left out of the table and written to ``<table>_quarantine``.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        d = acc.decode_accounts(batch, registry)
+        missing = F.col("record.name").isNull() | F.col("record.val2").isNull()
+        bad = (
+            F.when(F.col("key").isNull(), F.lit(rec.REASON_NULL_KEY))
+            .when(F.octet_length("key") != 8, F.lit(rec.REASON_KEY_SIZE))
+            .when(acc.is_bad(), F.col("decode_error"))
+            .when(F.col("value").isNotNull() & missing, F.lit(rec.REASON_NULL_FIELD))
+        )
+        d = d.withColumn("_bad", bad)
+        sinks.write_batch_parquet(rec.quarantine(d, "_bad"), f"{table.rstrip('/')}_quarantine", batch_id)
+        good = d.filter(F.col("_bad").isNull()).select(
+            F.col("account").alias("key"), F.col("record.name").alias("name"), F.col("record.val2").alias("val2"),
+            F.col("record.segment").alias("segment"), "offset", "partition", "timestamp",
+            F.col("value").isNull().alias("is_delete"),
+        )
+        merge_batch(spark, good, batch_id, table, ["key"], ["name", "val2", "segment", "timestamp"])
+
+    return run_batches(source.dropDuplicates(RECORD_ID), step, checkpoint, available_now)

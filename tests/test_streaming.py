@@ -94,3 +94,53 @@ def test_suffix_stream_fans_out_once_per_batch(spark, tmp_path):
     values = sorted(bytes(r.value).decode() for r in topic)
     assert values == sorted(["ciao\r\naggiuntina"] * 5 + ["nullaggiuntina"])
     assert sum(1 for r in text if r.value.endswith("aggiuntina")) == 6
+
+
+def test_stream_runners_for_latest_numbers_counts_and_merge(spark, tmp_path):
+    from logstrand.plans import changelog
+    from logstrand.streaming.merge import read_current
+    from tests.helpers import write_tables
+
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    rows = account_rows()
+    land_file(spark, src, "part-a", rows[:30])
+    land_file(spark, src, "part-b", rows[30:] + rows[:3])
+
+    def stream():
+        return spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1).parquet(src)
+
+    # Latest change per key: the last update emitted for each key equals the batch result.
+    jobs.run_latest_by_key_stream(stream(), f"{run}/latest", f"{run}/ck-latest")
+    updates = spark.read.parquet(f"{run}/latest").collect()
+    last = {}
+    for r in sorted(updates, key=lambda r: r.batch_id):
+        last[r.key] = r
+    folder = write_tables(spark, str(tmp_path / "tables"), {"account_changes": topic_df(spark, rows)})
+    batch = {r.key: r.offset for r in changelog.latest_by_key(spark, folder).collect()}
+    assert {k: r.offset for k, r in last.items() if r.value is not None} == batch
+    assert all(r.value is None for k, r in last.items() if k not in batch)
+
+    # Numbers across two batches: 1..N in offset order, landing copies counted once.
+    jobs.run_sequence_stream(spark, stream(), f"{run}/seq")
+    nums = spark.read.parquet(f"{run}/seq/numbers").collect()
+    assert sorted(r.seq for r in nums) == list(range(1, 61))
+    assert [r.offset for r in sorted(nums, key=lambda r: r.seq)] == list(range(60))
+
+    # Hourly counts: the last update published per window is its final count.
+    jobs.run_hourly_counts_stream(stream(), f"{run}/hourly", f"{run}/ck-hourly")
+    pub = spark.read.parquet(f"{run}/hourly").collect()
+    final = {}
+    for r in sorted(pub, key=lambda r: r.batch_id):
+        final[(r.account, r.window_start)] = r["count"]
+    want = {(r.account, r.window_start): r["count"] for r in jobs.hourly_change_counts_publish(spark, folder).collect()}
+    assert final == want
+
+    # Merge stream: the table ends as the latest good change per key.
+    registry = load_registry(registry_df(spark))
+    jobs.run_merge_stream(spark, stream(), registry, f"{run}/table", f"{run}/ck-merge")
+    got = sorted((r.key, r.name, r.val2) for r in read_current(spark, f"{run}/table").collect())
+    want = sorted((r.key, r.name, r.val2) for r in changelog.merge_changelog_into_table(spark, write_tables(
+        spark, str(tmp_path / "tables2"), {"account_changes": topic_df(spark, rows), "schema_registry": registry_df(spark)}
+    )).collect())
+    assert got == want
