@@ -167,8 +167,10 @@ def invalid_utf8_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Framed records per partition and writer schema id, flagging ids missing from the registry."""
-    recs = read_records(spark, data_dir, ACCOUNT_CHANGES)
-    framed = recs.withColumn("schema_id", frame_schema_id("value")).filter(F.col("schema_id").isNotNull())
+    recs = read_records(
+        spark, data_dir, ACCOUNT_CHANGES, columns={"timestamp": F.col("timestamp"), "schema_id": frame_schema_id("value")}
+    )
+    framed = recs.filter(F.col("schema_id").isNotNull())
     counts = framed.groupBy("partition", "schema_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         F.min("timestamp").alias("first_ts"),
@@ -415,7 +417,9 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = parts[0]
     for p in parts[1:]:
         bad = bad.unionByName(p)
-    stamps = all_records(spark, data_dir, columns=["timestamp"]).withColumn(
+    # Bad records are few: join them against the rows as landed and deduplicate
+    # the small result, rather than deduplicating every record of every topic.
+    stamps = read_all_topics(spark, data_dir).select("topic", "partition", "offset", "timestamp").withColumn(
         "table",
         F.when(F.col("topic") == "crm.accounts.cdc", F.lit(ACCOUNT_CHANGES))
         .when(F.col("topic") == "crm.accounts.names", F.lit(LONG_KEY_RECORDS))
@@ -423,7 +427,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("topic") == "accounts.changes.hourly", F.lit("windowed_counts"))
         .when(F.col("topic") == "accounts.top_amounts", F.lit("ranked_lists")),
     )
-    joined = bad.join(stamps, ["table", "partition", "offset"])
+    joined = bad.join(stamps, ["table", "partition", "offset"]).dropDuplicates(["topic", "partition", "offset", "reason"])
     return joined.groupBy("topic", "reason", hour_start("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("records")
     )
