@@ -3,9 +3,11 @@
 Topic values hold single Avro records in the binary encoding (no container
 header). This module turns a record schema into Catalyst expressions:
 
-* decoding walks the value with a byte cursor kept in its own column, one
-  projection step per field, so expressions stay linear in the field count
-  and the whole decode runs in generated JVM code;
+* decoding compiles each schema to a short list of read operations and walks
+  the value with a byte cursor held in a column; rows of all schema versions
+  walk in lockstep, one projection step per operation, so the plan grows with
+  the longest schema, not with the number of versions, and runs as generated
+  JVM code (see ``decode_versions``);
 * encoding concatenates per-field binary pieces.
 
 Supported field types: null, boolean, int, long, string, bytes, enum, fixed
@@ -25,7 +27,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstrand.functions.binary import latin1, utf8_text
+from logstrand.functions.binary import utf8_text
 
 NO_DEFAULT = object()
 

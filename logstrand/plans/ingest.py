@@ -21,7 +21,7 @@ from logstrand.functions.binary import (
     utf8_text,
 )
 from logstrand.functions.framing import encode_framed
-from logstrand.functions.resolution import type_resolves, writer_can_feed
+from logstrand.functions.resolution import writer_can_feed
 from logstrand.operators import records as rec
 from logstrand.operators.ranking import top_k
 from logstrand.plans import accounts as acc

@@ -42,7 +42,6 @@ from logstrand.sources.topics import (
     NOTES_TOPIC,
     RECORD_ID,
     TEXT_RECORDS,
-    TOPIC_TABLES,
     TRIPLE_RECORDS,
     distinct_records,
     read_all_topics,

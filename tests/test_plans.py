@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from logstrand.plans import changelog, ingest, jobs
+from logstrand.plans import ingest, jobs
 
 
 def plan_text(df) -> str:
