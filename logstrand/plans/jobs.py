@@ -364,15 +364,30 @@ def export_triple_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_triple_lines(spark: SparkSession, data_dir: str, read: DataFrame) -> DataFrame:
-    """Decode triples read by a group into labelled lines; write them and the quarantine."""
+    """Decode triples read by a group into labelled lines; write them and the quarantine.
+
+    The decode runs once into a table in the checkpoint folder; the text
+    sink, the dead-letter table and the result all read from it.
+    """
     schema = reg.schema_for(reg.load(spark, data_dir), reg.TRIPLE_ID)
     dec = decode_raw(read, "value", schema)
-    good = dec.filter(F.col("decode_error").isNull()).select(
-        "topic", "partition", "offset", utf8_text("key").alias("key"), triple_line(F.col("record")).alias("line")
+    bad = F.col("decode_error").isNotNull()
+    decoded = acc.materialize(
+        dec.select(
+            "topic", "partition", "offset", "decode_error",
+            utf8_text("key").alias("key_text"),
+            triple_line(F.col("record")).alias("line"),
+            F.when(bad, F.col("key")).alias("key"),
+            F.when(bad, F.col("value")).alias("value"),
+        ),
+        "export-triples-decoded",
+    )
+    good = decoded.filter(F.col("decode_error").isNull()).select(
+        "topic", "partition", "offset", F.col("key_text").alias("key"), "line"
     )
     run = new_run_dir(spark, "export-triples")
     sinks.write_text(good, "line", f"{run}/text")
-    sinks.write_table(rec.quarantine(dec, "decode_error"), f"{run}/quarantine")
+    sinks.write_table(rec.quarantine(decoded, "decode_error"), f"{run}/quarantine")
     return good.select("partition", "offset", "key", "line")
 
 
