@@ -10,9 +10,9 @@ header). This module turns a record schema into Catalyst expressions:
   JVM code (see ``decode_versions``);
 * encoding concatenates per-field binary pieces.
 
-Supported field types: null, boolean, int, long, string, bytes, enum, fixed
-and unions of null with one of these. Float, double and nested types raise
-``NotImplementedError`` when the plan is built.
+Supported field types: null, boolean, int, long, float, double, string,
+bytes, enum, fixed and unions of null with one of these. Nested records,
+arrays and maps raise ``NotImplementedError`` when the plan is built.
 
 Varints are zigzag-encoded, little-endian groups of 7 bits with the high bit
 set on every byte but the last (at most 10 bytes for a long).
@@ -178,6 +178,35 @@ def encode_varint(n: Column) -> Column:
     return F.unhex(F.concat(*parts))
 
 
+def ieee_bits(x: Column, exp_bits: int, mant_bits: int) -> Column:
+    """The IEEE-754 bit pattern of ``x`` (a double holding the value) as a long."""
+    bias = (1 << (exp_bits - 1)) - 1
+    a = F.abs(x)
+    negative = (x < 0) | (x.cast("string") == "-0.0")
+    sign = F.when(negative, F.shiftleft(F.lit(1).cast("bigint"), mant_bits + exp_bits)).otherwise(F.lit(0).cast("bigint"))
+    guess = F.floor(F.log2(a)).cast("bigint")
+    e = F.when(F.pow(F.lit(2.0), guess) > a, guess - 1).when(F.pow(F.lit(2.0), guess + 1) <= a, guess + 1).otherwise(guess)
+    normal = F.shiftleft((e + bias).cast("bigint"), mant_bits).bitwiseOR(
+        ((a / F.pow(F.lit(2.0), e) - 1) * F.lit(float(1 << mant_bits))).cast("bigint")
+    )
+    subnormal = (a / F.lit(2.0 ** (1 - bias - mant_bits))).cast("bigint")
+    top = (1 << exp_bits) - 1
+    body = (
+        F.when(F.isnan(x), F.lit((top << mant_bits) | (1 << (mant_bits - 1))).cast("bigint"))
+        .when(a == float("inf"), F.lit(top << mant_bits).cast("bigint"))
+        .when(a == 0, F.lit(0).cast("bigint"))
+        .when(e < 1 - bias, subnormal)
+        .otherwise(normal)
+    )
+    return F.when(x.isNotNull(), sign.bitwiseOR(body))
+
+
+def _le_bytes(bits: Column, width: int) -> Column:
+    """The low ``width`` bytes of a long, least significant first."""
+    swapped = F.shiftrightunsigned(_bswap(bits), 64 - 8 * width) if width < 8 else _bswap(bits)
+    return F.unhex(F.lpad(F.hex(swapped), 2 * width, "0"))
+
+
 def encode_value(t: AvroType, v: Column) -> Column:
     """Binary encoding of one value of type ``t``; null when ``v`` cannot be encoded."""
     k = t.kind
@@ -187,6 +216,10 @@ def encode_value(t: AvroType, v: Column) -> Column:
         return F.when(v, F.lit(b"\x01")).when(~v, F.lit(b"\x00"))
     if k in ("int", "long"):
         return encode_varint(v)
+    if k == "double":
+        return _le_bytes(ieee_bits(v.cast("double"), 11, 52), 8)
+    if k == "float":
+        return _le_bytes(ieee_bits(v.cast("float").cast("double"), 8, 23), 4)
     if k == "string":
         raw = v.cast("binary")
         return F.concat(encode_varint(F.octet_length(raw)), raw)
@@ -300,7 +333,7 @@ def varint_value(w: Column, b8: Column, b9: Column, length: Column) -> Column:
 
 # Read operations a schema compiles to. Every Avro value of a supported
 # type is one of these, or a union index followed by the value's operation.
-OP_LONG, OP_INT, OP_INDEX, OP_BYTES, OP_FIXED, OP_BOOL = 1, 2, 3, 4, 5, 6
+OP_LONG, OP_INT, OP_INDEX, OP_BYTES, OP_FIXED, OP_BOOL, OP_FLOAT, OP_DOUBLE = 1, 2, 3, 4, 5, 6, 7, 8
 _VARINT_OPS = (OP_LONG, OP_INT, OP_INDEX, OP_BYTES)
 
 
@@ -358,6 +391,9 @@ def compile_schema(schema: RecordSchema) -> tuple[list[_Op], dict[str, _Slot | N
         elif k == "boolean":
             ops.append(_Op(OP_BOOL))
             slots[f.name] = _Slot(len(ops) - 1, "bool")
+        elif k in ("float", "double"):
+            ops.append(_Op(OP_FLOAT if k == "float" else OP_DOUBLE))
+            slots[f.name] = _Slot(len(ops) - 1, k)
         else:
             raise NotImplementedError(f"decoding Avro {k} is not supported")
     return ops, slots
@@ -375,6 +411,24 @@ def _sql_lit(v: object) -> str:
     return str(int(v))
 
 
+def _sql_ieee(bits: str, exp_bits: int, mant_bits: int) -> str:
+    """SQL for the IEEE-754 value whose bit pattern is the integer ``bits``.
+
+    Normal numbers are (1 + m / 2^p) * 2^(e - bias) and subnormal ones
+    m * 2^(1 - bias - p); both products are exact in a double.
+    """
+    bias = (1 << (exp_bits - 1)) - 1
+    e = f"(shiftright({bits}, {mant_bits}) & {(1 << exp_bits) - 1}L)"
+    m = f"({bits} & {(1 << mant_bits) - 1}L)"
+    sign = f"(CASE WHEN (shiftright({bits}, {mant_bits + exp_bits}) & 1L) = 1 THEN -1D ELSE 1D END)"
+    return (
+        f"(CASE WHEN {e} = {(1 << exp_bits) - 1} THEN (CASE WHEN {m} = 0 THEN {sign} * CAST('Infinity' AS DOUBLE) "
+        f"ELSE CAST('NaN' AS DOUBLE) END) "
+        f"WHEN {e} = 0 THEN {sign} * (CAST({m} AS DOUBLE) * pow(2D, {1 - bias - mant_bits})) "
+        f"ELSE {sign} * ((1D + CAST({m} AS DOUBLE) / pow(2D, {mant_bits})) * pow(2D, CAST({e} AS DOUBLE) - {bias})) END)"
+    )
+
+
 def _sql_by_version(version: str | None, per_version: dict[int, object], sql_type: str) -> str:
     """SQL for a per-row parameter: the value for the row's schema version (null where it has none).
 
@@ -442,7 +496,8 @@ def decode_versions(
     for ops, slots in compiled.values():
         for slot in slots.values():
             if slot is not None:
-                needed.setdefault(slot.op, set()).add("s" if slot.kind in ("text", "bytes") else "v")
+                kind = "s" if slot.kind in ("text", "bytes") else "d" if slot.kind in ("float", "double") else "v"
+                needed.setdefault(slot.op, set()).add(kind)
     size_b = f"octet_length({b})"
     m8, m16 = _sql_long(0x00FF00FF00FF00FF), _sql_long(0x0000FFFF0000FFFF)
     masks = "array(" + ", ".join(_sql_long((1 << (8 * n)) - 1) for n in range(1, 8)) + ")"
@@ -499,11 +554,19 @@ def decode_versions(
             f"WHEN {k} = {OP_INDEX} THEN {small_ok} AND {val} >= 0 AND {val} < {branches} "
             f"WHEN {k} = {OP_BYTES} THEN {small_ok} AND {val} >= 0 AND {after} + {val} - 1 <= {size_b} "
             f"WHEN {k} = {OP_FIXED} THEN {c} + {size} - 1 <= {size_b} "
-            f"WHEN {k} = {OP_BOOL} THEN {c} <= {size_b} AND {byte0} <= 1 END",
+            f"WHEN {k} = {OP_BOOL} THEN {c} <= {size_b} AND {byte0} <= 1 "
+            f"WHEN {k} = {OP_FLOAT} THEN {c} + 3 <= {size_b} "
+            f"WHEN {k} = {OP_DOUBLE} THEN {c} + 7 <= {size_b} END",
         )
         good = f"({act} AND {ok})"
         if "v" in needed.get(i, ()):
             define(n("v"), f"CASE WHEN {good} THEN (CASE WHEN {k} = {OP_BOOL} THEN {byte0} ELSE {val} END) END")
+        if "d" in needed.get(i, ()):
+            define(
+                n("d"),
+                f"CASE WHEN {good} THEN (CASE WHEN {k} = {OP_DOUBLE} THEN {_sql_ieee(w, 11, 52)} "
+                f"WHEN {k} = {OP_FLOAT} THEN {_sql_ieee(f'({w} & 4294967295L)', 8, 23)} END) END",
+            )
         if "s" in needed.get(i, ()):
             define(
                 n("s"),
@@ -512,7 +575,8 @@ def decode_versions(
             )
         moved = (
             f"CASE WHEN {k} IN ({OP_LONG}, {OP_INT}, {OP_INDEX}) THEN {after} WHEN {k} = {OP_BYTES} THEN {after} + {val} "
-            f"WHEN {k} = {OP_FIXED} THEN {c} + {size} WHEN {k} = {OP_BOOL} THEN {c} + 1 END"
+            f"WHEN {k} = {OP_FIXED} THEN {c} + {size} WHEN {k} = {OP_BOOL} THEN {c} + 1 "
+            f"WHEN {k} = {OP_FLOAT} THEN {c} + 4 WHEN {k} = {OP_DOUBLE} THEN {c} + 8 END"
         )
         reason = (
             f"CASE WHEN {k} = {OP_INT} AND {found} AND NOT {int_ok} THEN '{REASON_INT_RANGE}' ELSE '{REASON_PAYLOAD}' END"
@@ -527,7 +591,7 @@ def decode_versions(
         # step's scratch columns are dropped after it, so few columns stay
         # live and Spark can generate each projection as its own method.
         df = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in defs])
-        keep = {n("cur", i + 1), n("err", i + 1), n("skip", i + 1), n("v"), n("s")}
+        keep = {n("cur", i + 1), n("err", i + 1), n("skip", i + 1), n("v"), n("s"), n("d")}
         scratch = [name for name, _ in defs if name not in keep]
         scratch += [x for x in (n("cur"), n("err"), n("skip")) if x in df.columns]
         df = df.drop(*scratch)
@@ -550,6 +614,8 @@ def decode_versions(
                 fields[name] = vcol.cast("int")
             elif slot.kind == "bool":
                 fields[name] = vcol == 1
+            elif slot.kind in ("float", "double"):
+                fields[name] = F.col(f"{prefix}d{slot.op}").cast(slot.kind)
             elif slot.kind == "enum":
                 symbols = F.array(*[F.lit(x) for x in slot.symbols])
                 fields[name] = F.element_at(symbols, (vcol + 1).cast("int"))

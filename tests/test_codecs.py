@@ -174,3 +174,62 @@ def test_null_name_under_version_two_decodes_as_null(spark):
     df = spark.createDataFrame([("000000000200020200",)], "h string").withColumn("v", F.unhex("h"))
     row = decode_framed(df, "v", schemas).first()
     assert row.decode_error is None and row.record.name is None and row.record.val2 == 1 and row.record.segment == ""
+
+
+FLOATING = (
+    '{"type":"record","name":"r","fields":[{"name":"d","type":"double"},{"name":"f","type":"float"},'
+    '{"name":"o","type":["null","double"]}]}'
+)
+
+
+def _float32(x: float) -> float:
+    import struct
+
+    return struct.unpack("<f", struct.pack("<f", x))[0]
+
+
+def _check_floating(spark, values):
+    import math
+    import struct
+
+    schema = parse_schema(FLOATING)
+    rows = [(d, _float32(f) if not math.isnan(f) else f, o) for d, f, o in values]
+    df = spark.createDataFrame(rows, "d double, f float, o double")
+    enc = df.select("d", "f", "o", encode_record(schema, {"d": F.col("d"), "f": F.col("f"), "o": F.col("o")}).alias("b"))
+    for r in enc.collect():
+        want = struct.pack("<d", r.d) + struct.pack("<f", r.f) + (b"\x00" if r.o is None else b"\x02" + struct.pack("<d", r.o))
+        if not (math.isnan(r.d) or math.isnan(r.f)):
+            assert bytes(r.b) == want
+    dec = decode_raw(enc, "b", schema).collect()
+    for r in dec:
+        assert r.decode_error is None
+        for got, exp in ((r.record.d, r.d), (r.record.f, r.f), (r.record.o, r.o)):
+            if exp is None:
+                assert got is None
+            elif math.isnan(exp):
+                assert math.isnan(got)
+            else:
+                assert got == exp and math.copysign(1, got) == math.copysign(1, exp)
+
+
+def test_floating_edges_both_directions(spark):
+    inf = float("inf")
+    values = [
+        (0.0, 0.0, None), (-0.0, -0.0, 1.5), (1.0, 1.0, -2.25), (-1.5, -1.5, None), (inf, inf, -inf),
+        (-inf, -inf, 5e-324), (float("nan"), float("nan"), None), (5e-324, 1e-45, 2.2250738585072014e-308),
+        (1.7976931348623157e308, 3.4028234663852886e38, 0.1), (2.2250738585072014e-308, 1.1754943508222875e-38, 1e300),
+    ]
+    _check_floating(spark, values)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.floats(allow_nan=False), st.floats(width=32, allow_nan=False),
+                          st.one_of(st.none(), st.floats(allow_nan=False))), min_size=1, max_size=20))
+def test_floating_round_trip(spark, values):
+    _check_floating(spark, values)
+
+
+def test_truncated_double_is_a_payload_error(spark):
+    schema = parse_schema('{"type":"record","name":"r","fields":[{"name":"d","type":"double"}]}')
+    df = spark.createDataFrame([(bytes.fromhex("000000000000F0"),)], "b binary")
+    assert decode_raw(df, "b", schema).first().decode_error == "payload"
