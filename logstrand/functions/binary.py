@@ -37,10 +37,6 @@ def is_valid_utf8(b: Column | str) -> Column:
     return F.is_valid_utf8(col_of(b).cast("string"))
 
 
-def byte_length(b: Column | str) -> Column:
-    return F.octet_length(col_of(b))
-
-
 def latin1(b: Column | str) -> Column:
     """One character per byte, code point equal to the byte value."""
     return F.decode(col_of(b), "ISO-8859-1")
@@ -57,11 +53,6 @@ def _substr(b: Column, pos: Column | int, length: Column | int) -> Column:
     return F.substr(b, pos_c, len_c)
 
 
-def substr_bytes(b: Column | str, pos: Column | int, length: Column | int) -> Column:
-    """Slice ``length`` bytes from 1-based ``pos`` (shorter at the end)."""
-    return _substr(col_of(b), pos, length)
-
-
 def fixed_hex(b: Column | str, pos: Column | int, width: int) -> Column:
     return F.hex(_substr(col_of(b), pos, width))
 
@@ -121,7 +112,3 @@ def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of ``ts``, independent of the session time zone."""
     ms = epoch_ms(ts)
     return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
-
-
-def null_safe_bytes_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)

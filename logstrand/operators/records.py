@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstrand.functions.binary import long_key, low32, utf8_text
+from logstrand.functions.binary import long_key, low32
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "reason", "raw_key", "raw_value"]
 
@@ -73,7 +73,3 @@ def wrap_as_record(value_text: Column, field: str = "name") -> Column:
 def remap(name: Column, val2: Column, record_id: Column) -> Column:
     """Target record (id, name, counter): val2 renamed to counter and narrowed to its low 32 bits."""
     return F.struct(record_id.cast("int").alias("id"), name.alias("name"), low32(val2).alias("counter"))
-
-
-def decode_text_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns({c: utf8_text(c) for c in cols})

@@ -39,9 +39,6 @@ def keyed(df: DataFrame) -> DataFrame:
     return df.filter(is_long_key("key"))
 
 
-def is_tombstone(df_value: str = "value") -> F.Column:
-    return F.col(df_value).isNull()
-
 
 def is_decoded() -> F.Column:
     return F.col("decode_error").isNull()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logstrand.functions.binary import epoch_ms, hour_start, is_valid_utf8, latin1, utf8_text
-from logstrand.functions.framing import HEADER_BYTES, frame_schema_id
+from logstrand.functions.framing import frame_schema_id
 from logstrand.functions.resolution import is_compatible
 from logstrand.operators.ordering import with_previous, with_running_max_before
 from logstrand.operators.ranking import top_k
@@ -27,7 +27,6 @@ from logstrand.sources.topics import (
     project_records,
     read_all_topics,
     read_records,
-    read_topic,
 )
 
 # Topic tables that consumer groups read.
@@ -251,12 +250,6 @@ def approx_heavy_hitter_keys(spark: SparkSession, data_dir: str, support: float
     return out.select("topic", "key", F.col("est_records").cast("bigint"))
 
 
-def frame_header_bytes() -> int:
-    return HEADER_BYTES
-
-
-def raw_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_topic(spark, data_dir, name)
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the queries here return.
