@@ -460,3 +460,56 @@ SELECT group_id, topic, partition, committed_at, committed_offset, previous_offs
        committed_offset - previous_offset AS step, coalesce(committed_offset < previous_offset, false) AS is_reset
 FROM p
 """
+
+
+STALL_AFTER_MS = 3_600_000
+
+
+def consumer_group_stall_report(spark: SparkSession, data_dir: str, stall_after_ms: int = STALL_AFTER_MS) -> DataFrame:
+    """Per group and topic partition: whether the group stopped reading while records kept arriving.
+
+    ``waiting`` counts records at or above the committed position and
+    ``newest_ts`` is the latest producer time among them; the group is
+    stalled when some record has waited longer than ``stall_after_ms``
+    after the group's last commit.
+    """
+    commits = cm.commits_table(spark, data_dir).distinct()
+    latest = commits.groupBy("group_id", "topic", "partition").agg(
+        F.max_by(F.struct("committed_offset", "committed_at"), F.struct("committed_at", "committed_offset")).alias("_c")
+    ).select("group_id", "topic", "partition", F.col("_c.committed_offset").alias("position"),
+             F.col("_c.committed_at").alias("committed_at"))
+    recs = all_records(spark, data_dir, CONSUMED_TABLES, columns=["timestamp"])
+    # One row per group and topic partition: bounded by the commit metadata.
+    waiting = (
+        recs.join(F.broadcast(latest), ["topic", "partition"])
+        .filter(F.col("offset") >= F.col("position"))
+        .groupBy("group_id", "topic", "partition")
+        .agg(F.count(F.lit(1)).alias("waiting"), F.max("timestamp").alias("newest_ts"))
+    )
+    out = latest.join(waiting, ["group_id", "topic", "partition"], "left")
+    late = epoch_ms("newest_ts") - epoch_ms("committed_at") > stall_after_ms
+    return out.select(
+        "group_id", "topic", "partition", "position", "committed_at",
+        F.coalesce("waiting", F.lit(0)).cast("bigint").alias("waiting"), "newest_ts",
+        F.coalesce(late, F.lit(False)).alias("stalled"),
+    )
+
+
+CONSUMER_GROUP_STALL_REPORT_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consumer_commits),
+pos AS (SELECT group_id, topic, partition, committed_offset AS position, committed_at
+        FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                           ORDER BY committed_at DESC, committed_offset DESC) AS rn FROM c)
+        WHERE rn = 1),
+r AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM (
+        SELECT topic, partition, "offset", timestamp FROM account_changes UNION ALL
+        SELECT topic, partition, "offset", timestamp FROM long_key_records UNION ALL
+        SELECT topic, partition, "offset", timestamp FROM text_records UNION ALL
+        SELECT topic, partition, "offset", timestamp FROM triple_records)),
+w AS (SELECT p.group_id, p.topic, p.partition, count(*) AS waiting, max(r.timestamp) AS newest_ts
+      FROM pos p JOIN r ON r.topic = p.topic AND r.partition = p.partition AND r."offset" >= p.position
+      GROUP BY ALL)
+SELECT p.group_id, p.topic, p.partition, p.position, p.committed_at, coalesce(w.waiting, 0) AS waiting,
+       w.newest_ts, coalesce(epoch_ms(w.newest_ts) - epoch_ms(p.committed_at) > 3600000, false) AS stalled
+FROM pos p LEFT JOIN w USING (group_id, topic, partition)
+"""

@@ -33,6 +33,7 @@ CASES = {
     "consumer_group_position_history": (
         audits.consumer_group_position_history, audits.CONSUMER_GROUP_POSITION_HISTORY_SQL
     ),
+    "consumer_group_stall_report": (audits.consumer_group_stall_report, audits.CONSUMER_GROUP_STALL_REPORT_SQL),
 }
 
 
