@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logstrand.functions.binary import is_long_key, long_key, low32
 from logstrand.operators import changelog as cl
+from logstrand.operators.ordering import with_previous
 from logstrand.plans import accounts as acc
 from logstrand.session import new_run_dir
 from logstrand.sources.topics import ACCOUNT_CHANGES, read_records, read_topic
@@ -154,3 +155,25 @@ SELECT partition, "offset", key, value, timestamp FROM k WHERE rn = 1 OR pv IS D
 UNION ALL
 SELECT partition, "offset", key, value, timestamp FROM r WHERE key IS NULL
 """
+
+
+def key_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account key: creation, deletions, re-creations, last change and whether it is live.
+
+    Over a key's changes in (offset, partition) order, bad changes ignored, a
+    deletion is a tombstone that follows a value and a re-creation a value
+    that follows a tombstone. ``created_offset`` is the offset of the first
+    value (null if the key only ever saw tombstones).
+    """
+    ch = acc.keyed(acc.account_changes(spark, data_dir)).filter(~acc.is_bad())
+    ch = ch.select("account", "offset", "partition", F.col("value").isNull().alias("tomb"))
+    prev = with_previous(ch, ["account"], ["offset", "partition"], {"tomb": F.col("tomb")}, out_col="_prev")
+    order = F.struct("offset", "partition")
+    return prev.groupBy(F.col("account").alias("key")).agg(
+        F.min(F.when(~F.col("tomb"), F.col("offset"))).alias("created_offset"),
+        F.count(F.when(F.col("tomb") & (F.col("_prev.tomb") == F.lit(False)), 1)).cast("bigint").alias("deletions"),
+        F.count(F.when(~F.col("tomb") & (F.col("_prev.tomb") == F.lit(True)), 1)).cast("bigint").alias("recreations"),
+        F.max_by("offset", order).alias("last_offset"),
+        F.max_by(~F.col("tomb"), order).alias("is_live"),
+    )
+

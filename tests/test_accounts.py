@@ -169,3 +169,14 @@ def test_framed_publish_round_trips(spark, folder):
 def test_latest_by_key_keeps_malformed_values(spark, folder):
     got = {r.key: (r.partition, r.offset) for r in changelog.latest_by_key(spark, folder).collect()}
     assert got == {1: (0, 9), 3: (0, 6), 5: (1, 13), 6: (0, 12), 7: (0, 14)}
+
+
+def test_key_lifecycle(spark, folder):
+    got = {r.key: tuple(r)[1:] for r in changelog.key_lifecycle_report(spark, folder).collect()}
+    assert got == {
+        1: (0, 1, 1, 9, True),
+        2: (1, 1, 0, 3, False),
+        3: (4, 0, 0, 4, True),
+        5: (11, 0, 0, 13, True),
+        7: (14, 0, 0, 14, True),
+    }
