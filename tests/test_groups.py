@@ -9,6 +9,7 @@ TOPIC = "jdbc.accounts.rows"
 
 
 def records(spark, offsets_by_partition):
+    # Made-up account rows for the test.
     rows = [
         (b"acct-1", f"id={o}".encode(), TOPIC, p, o, ts(o))
         for p, offsets in offsets_by_partition.items()

@@ -88,6 +88,7 @@ def wkey(text: bytes, hour: int) -> bytes:
 @pytest.fixture(scope="module")
 def window_folder(spark, tmp_path_factory):
     h0 = 493_000  # an hour number near 2026
+    # Made-up records for the test, including deliberately malformed keys and values.
     rows = [
         (wkey(b"acct-1", h0), long_bytes(1), WINDOW_TOPIC, 0, 1, ts(0)),
         (wkey(b"acct-1", h0), long_bytes(3), WINDOW_TOPIC, 0, 5, ts(1)),
@@ -126,6 +127,7 @@ def ranked(*vals: int) -> bytes:
 
 def test_ranked_lists(spark, tmp_path_factory):
     topic = "accounts.top_amounts"
+    # Made-up lists for the test; offset 5 is deliberately cut short.
     rows = [
         (long_bytes(1), ranked(5, 9, 9, 1), topic, 0, 1, ts(0)),
         (long_bytes(1), ranked(2, 8), topic, 0, 4, ts(1)),
@@ -145,6 +147,7 @@ def test_ranked_lists(spark, tmp_path_factory):
 
 
 def test_invalid_utf8_counts_inserted_replacements(spark, tmp_path_factory):
+    # Made-up text for the test, with deliberately invalid UTF-8 sequences.
     rows = [
         (b"acct-1", b"ok \xef\xbf\xbd kept", "web.notes.in", 0, 1, ts(0)),
         (b"bad\xff", b"x\xe2\x82y\xc0\xaf", "web.notes.in", 0, 2, ts(0)),
