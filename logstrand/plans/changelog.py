@@ -76,11 +76,12 @@ def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.max_by(F.col("value").isNotNull(), order).alias("is_live"),
+        # Ordering only decoded changes: max_by skips rows whose ordering is null.
+        F.max_by(F.col("record.val2"), F.when(acc.is_decoded(), order)).alias("final_val2"),
     )
     decoded = ch.filter(acc.is_decoded()).select("account", "offset", "partition", "record")
     renames = cl.count_changes_of_field(decoded, "account", F.col("record.name")).withColumnRenamed("changed", "renames")
-    finals = decoded.groupBy("account").agg(F.max_by(F.col("record.val2"), order).alias("final_val2"))
-    out = totals.join(renames, "account", "left").join(finals, "account", "left")
+    out = totals.join(renames, "account", "left")
     return out.select(
         F.col("account").alias("key"),
         F.col("changes").cast("bigint"),
