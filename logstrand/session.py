@@ -8,7 +8,6 @@ fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,8 +37,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).
-    A local session without one gets a fresh folder; a cluster session must
-    name one, since a machine-local folder would not survive executor loss.
+    A local session without one gets a fresh folder, which the SparkContext keeps;
+    a cluster session must name one, since a machine-local folder would not survive
+    executor loss.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -50,16 +50,11 @@ def work_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="logstrand-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the work root for one run of a job."""
-    root = work_root(spark)
-    path = f"{root.rstrip('/')}/logstrand/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A path under the work root that no other run uses; its writer creates the folder."""
+    return f"{work_root(spark).rstrip('/')}/logstrand/{name}-{uuid.uuid4().hex[:12]}"

@@ -20,10 +20,8 @@ def spark():
     for k, v in SESSION_CONF.items():
         b = b.config(k, v)
     b = b.config("spark.sql.shuffle.partitions", "8")
-    session = b.getOrCreate()
+    session = b.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="logstrand-tests-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="logstrand-tests-"))
     yield session
     session.stop()
 
