@@ -20,6 +20,9 @@ MAX_REPEAT_PERCENT = 50
 #: A host is rejected with all its documents from this shrunk failure rate on.
 MAX_HOST_FAILURE_RATE = 0.8
 
+#: Into so many parts the documents of a host are dealt where they meet its verdict.
+HOST_PARTS = 64
+
 
 def repeated_words(words: Column) -> Column:
     """How many words lie in a 3-word window that occurs twice or more among ``words``.
@@ -137,7 +140,10 @@ def judge_documents(
     """
     rules = stored(document_rules(docs, id_col, text_col, host_col), "document-rules")
     rates = host_failure_rates(rules.where(F.col("host").isNotNull())).select("host", F.col("rate").alias("host_rate"))
-    return rules.join(rates, "host", "left").select(
+    parts = F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))
+    split_rules = rules.withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(HOST_PARTS)).cast("int"))
+    split_rates = rates.withColumn("part", F.explode(parts))
+    return split_rules.join(split_rates, ["host", "part"], "left").select(
         id_col,
         "n_words",
         "word_chars",
