@@ -62,8 +62,8 @@ def contained_items(
     parts = items.select("item_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("h"))
     found = (
         suspects.select("doc_id", F.explode(shingles(F.col("text"))).alias("h"))
-        .distinct()
         .join(parts, "h")
+        .distinct()
         .groupBy("doc_id", "item_id", "n_shingles")
         .agg(F.count("*").alias("n_found"))
         .where(F.col("n_found") >= F.col("n_shingles") * F.lit(threshold) - 1e-9)
