@@ -65,15 +65,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, fold_case: bool = False, letters: np.ndarray = IS_WORD
+) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word of a column, in order, and the position of each text's first word.
 
-    Words are maximal runs without space, tab, line feed, vertical tab, form feed and carriage
-    return. ``fold_case`` takes A-Z as a-z.
+    Words are maximal runs of bytes that ``letters`` marks; by default all but space, tab, line
+    feed, vertical tab, form feed and carriage return. ``fold_case`` takes A-Z as a-z.
     """
     data, at = text_bytes(texts)
     table = FOLDED if fold_case else EXACT
-    inside = IS_WORD[data]
+    inside = letters[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
