@@ -2,8 +2,8 @@
 
 Each document is cut into non-overlapping blocks of ``BLOCK`` words, which index the corpus by
 their hash. Rolling windows of the same width probe the index. A passage of 50 words that two
-documents share need not be probed at every word: with blocks every 6 words and probes every
-7, some probe of the one falls on a block of the other within any 42 starts, whatever their
+documents share need not be probed at every word: with blocks every 8 words and probes every
+5, some probe of the one falls on a block of the other within any 40 starts, whatever their
 offset. Hits are then extended: all 50-word windows around them are compared by their hash,
 which finds every repeat to its full length.
 """
@@ -22,7 +22,9 @@ from logstrand.llm.hashing import slices, window_hashes, windows_inside, word_ha
 from logstrand.llm.tables import stored
 
 WINDOW = 50
-BLOCK, PROBE_STEP = 6, 7
+BLOCK, PROBE_STEP = 8, 5
+#: Anchors are compared by 48 bits, which shuffle smaller; a chance hit only costs a closer look.
+ANCHOR_SHIFT = np.uint64(16)
 
 
 def _anchors(step: int):
@@ -35,7 +37,7 @@ def _anchors(step: int):
                 starts = windows_inside(at, BLOCK)
                 doc = np.searchsorted(at, starts, "right") - 1
                 use = ((starts - at[doc]) % step == 0) & (np.diff(at)[doc] >= WINDOW)
-                values = window_hashes(words, BLOCK)[starts[use]].view(np.int64)
+                values = (window_hashes(words, BLOCK)[starts[use]] >> ANCHOR_SHIFT).view(np.int64)
                 ids = part["doc_id"].to_numpy()[doc[use]]
                 yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "h": pa.array(values, pa.int64())})
 
@@ -74,7 +76,7 @@ def _near_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             words, at = word_hashes(part["text"])
-            blocks, windows = window_hashes(words, BLOCK), window_hashes(words, WINDOW)
+            blocks, windows = window_hashes(words, BLOCK) >> ANCHOR_SHIFT, window_hashes(words, WINDOW)
             ids, found = [], []
             for i, key in enumerate(part["doc_id"].to_pylist()):
                 n = at[i + 1] - at[i] - WINDOW + 1
