@@ -15,8 +15,12 @@ START_BYTES = 8
 
 REASON_NULL_KEY = "null_key"
 REASON_SHORT_KEY = "key_size"
+REASON_START = "window_start"
 REASON_VALUE_SIZE = "value_size"
 
+#: Epoch milliseconds of the years 1 to 9999; other bytes are no window start.
+START_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
 
 def windowed_key(key_bytes: Column | str, window_start: Column | str) -> Column:
     """Encode key bytes and a window start (timestamp) as one windowed key."""
@@ -33,13 +37,21 @@ def window_key_text(key: Column | str) -> Column:
 
 
 def window_start(key: Column | str) -> Column:
+    """The window start of a windowed key; null if its milliseconds lie outside the years 1 to 9999."""
+    ms = window_start_ms(key)
+    return F.timestamp_millis(F.when(ms.between(*START_RANGE), ms))
+
+
+def window_start_ms(key: Column | str) -> Column:
     k = col_of(key)
-    return F.timestamp_millis(long_from_bytes(k, F.octet_length(k) - START_BYTES + 1))
+    return long_from_bytes(k, F.octet_length(k) - START_BYTES + 1)
 
 
 def window_key_error(key: Column | str) -> Column:
     k = col_of(key)
-    return F.when(k.isNull(), F.lit(REASON_NULL_KEY)).when(F.octet_length(k) < START_BYTES, F.lit(REASON_SHORT_KEY))
+    return F.when(k.isNull(), F.lit(REASON_NULL_KEY)).when(
+        F.octet_length(k) < START_BYTES, F.lit(REASON_SHORT_KEY)
+    ).when(~window_start_ms(k).between(*START_RANGE), F.lit(REASON_START))
 
 
 def count_value_error(value: Column | str) -> Column:

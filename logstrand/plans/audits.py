@@ -176,7 +176,7 @@ def schema_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_ts"),
     )
     ids = reg.registered_ids(reg.registry_table(spark, data_dir)).withColumn("registered", F.lit(True))
-    # The registry is schema metadata, bounded by MAX_SCHEMAS rows.
+    # The registry is schema metadata, one row per registered schema.
     out = counts.join(F.broadcast(ids), "schema_id", "left")
     return out.select(
         "partition", "schema_id", "records", F.coalesce("registered", F.lit(False)).alias("registered"), "first_ts", "last_ts"

@@ -10,6 +10,7 @@ topic stream with ``run_*_stream`` functions that resume from a checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from logstrand.functions import windowed as wk
 from logstrand.operators import records as rec
 from logstrand.operators.ordering import number_rows
 from logstrand.plans import accounts as acc
-from logstrand.session import new_run_dir
+from logstrand.session import new_run_dir, work_root
 from logstrand.sources import commits as cm
 from logstrand.sources import registry as reg
 from logstrand.sources.topics import (
@@ -324,27 +325,44 @@ def read_from_group(records: DataFrame, commits: DataFrame, group_id: str, topic
 def consume_group(
     spark: SparkSession, records: DataFrame, commits: DataFrame, group_id: str, topic: str, state_dir: str
 ) -> DataFrame:
-    """Records a group reads on this run, from its stored (or else committed) positions.
+    """Records a group reads on this run, after storing its new positions in ``state_dir``."""
+    read, store_positions = open_group(spark, records, commits, group_id, topic, state_dir)
+    store_positions()
+    return read
+
 
-    The new positions, last offset read plus one, are stored in
-    ``state_dir`` before returning; the returned records are those at or
-    above the positions this run started from.
+def open_group(
+    spark: SparkSession, records: DataFrame, commits: DataFrame, group_id: str, topic: str, state_dir: str
+) -> tuple[DataFrame, Callable[[], None]]:
+    """The records a group reads on this run, and a function that stores its new positions.
+
+    Records start at the stored (or else committed) positions; a partition without one starts at
+    its end. A job calls the function after writing its output, so a run that fails in
+    between is repeated and loses nothing.
     """
     store = cm.PositionStore(spark, state_dir)
     positions = store.current(commits, group_id, topic)
     read = cm.records_from_positions(records, positions)
-    store.advance(positions, read)
-    return read
+    return read, lambda: store.advance(positions, records, group_id)
+
+
+def group_dir(spark: SparkSession, data_dir: str, group_id: str, topic: str) -> str:
+    """Where a group keeps its positions in a topic of ``data_dir``, the same folder on every run."""
+    log = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark).rstrip('/')}/logstrand/groups/{log}/{group_id}/{topic}"
 
 
 def export_text_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """JDBC rows from the group's committed position as text lines: the value followed by '1'."""
     recs = read_records(spark, data_dir, TEXT_RECORDS, topic=JDBC_ROWS_TOPIC)
     run = new_run_dir(spark, "export-text")
-    read = consume_group(spark, recs, cm.commits_table(spark, data_dir), JDBC_GROUP, JDBC_ROWS_TOPIC,
-                         f"{run}/positions")
+    state = group_dir(spark, data_dir, JDBC_GROUP, JDBC_ROWS_TOPIC)
+    read, store_positions = open_group(
+        spark, recs, cm.commits_table(spark, data_dir), JDBC_GROUP, JDBC_ROWS_TOPIC, state
+    )
     out = read.select("topic", "partition", "offset", rec.suffixed(utf8_text("value"), EXPORT_SUFFIX).alias("line"))
     sinks.write_text(out, "line", f"{run}/text")
+    store_positions()
     return out.select("partition", "offset", "line")
 
 
@@ -358,9 +376,13 @@ def triple_line(record) -> F.Column:
 def export_triple_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw Avro triple topic from the group's position as 'str1= a, str2= b, int1=n' lines."""
     recs = read_records(spark, data_dir, TRIPLE_RECORDS)
-    state = new_run_dir(spark, "export-triples-positions")
-    read = consume_group(spark, recs, cm.commits_table(spark, data_dir), TRIPLES_GROUP, "ops.triples", state)
-    return export_triple_lines(spark, data_dir, read)
+    state = group_dir(spark, data_dir, TRIPLES_GROUP, "ops.triples")
+    read, store_positions = open_group(
+        spark, recs, cm.commits_table(spark, data_dir), TRIPLES_GROUP, "ops.triples", state
+    )
+    lines = export_triple_lines(spark, data_dir, read)
+    store_positions()
+    return lines
 
 
 def export_triple_lines(spark: SparkSession, data_dir: str, read: DataFrame) -> DataFrame:
@@ -394,7 +416,7 @@ def export_triple_lines(spark: SparkSession, data_dir: str, read: DataFrame) ->
 def subscription_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account topic read under a group: each partition from its committed position; new positions stored."""
     recs = read_records(spark, data_dir, ACCOUNT_CHANGES)
-    state = new_run_dir(spark, "subscription")
+    state = group_dir(spark, data_dir, AUDIT_GROUP, ACCOUNTS_TOPIC)
     read = consume_group(spark, recs, cm.commits_table(spark, data_dir), AUDIT_GROUP, ACCOUNTS_TOPIC, state)
     return read.select(*ENVELOPE_COLUMNS)
 

@@ -31,7 +31,7 @@ def group_positions(commits: DataFrame, group_id: str | None = None, topic: str
 
 
 def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or above their partition's position; uncommitted partitions give nothing.
+    """Records at or above their partition's position; partitions without a position give nothing.
 
     ``positions`` has one row per (topic, partition) and is joined by those
     keys; a group's positions are bounded by the topic's partition count.
@@ -71,11 +71,17 @@ class PositionStore:
             return stored.filter((F.col("group_id") == group_id) & (F.col("topic") == topic))
         return group_positions(commits.distinct(), group_id, topic)
 
-    def advance(self, positions: DataFrame, read: DataFrame) -> None:
-        """Store last offset read plus one per partition; partitions with nothing read keep theirs."""
+    def advance(self, positions: DataFrame, records: DataFrame, group_id: str) -> None:
+        """Store the end of the log of every partition, or its position where that lies further on.
+
+        A partition that the group never committed is thereby read from the next run on.
+        """
         runs = self._runs()
-        nxt = read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
-        merged = positions.join(nxt, ["topic", "partition"], "left").select(
-            "group_id", "topic", "partition", F.coalesce("_next", "position").cast("bigint").alias("position")
+        ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
+        merged = ends.join(positions.select("topic", "partition", "position"), ["topic", "partition"], "full").select(
+            F.lit(group_id).alias("group_id"),
+            "topic",
+            "partition",
+            F.greatest("_end", "position").cast("bigint").alias("position"),
         )
         merged.write.mode("overwrite").parquet(f"{self.path}/{self.PREFIX}{(runs[-1] + 1) if runs else 0}")

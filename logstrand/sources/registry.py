@@ -2,9 +2,9 @@
 
 Jobs resolve writer and reader schemas while the plan is built: the
 registry is read once on the driver and turned into column expressions.
-A registry holds schema metadata, not data, so its size is bounded; the
-read refuses a registry beyond ``MAX_SCHEMAS`` rows rather than pull an
-unbounded table to the driver.
+A registry holds schema metadata, one row per registered schema, not data.
+A schema that the decoder cannot read is left out of the writers' schemas,
+so only its own records are quarantined.
 """
 
 from __future__ import annotations
@@ -15,11 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrand.functions.avro import RecordSchema, parse_schema
+from logstrand.functions.avro import RecordSchema, compile_schema, parse_schema
 from logstrand.sources.topics import SCHEMA_REGISTRY, read_table
 
-MAX_SCHEMAS = 10_000
-
 # Registry subjects and ids used by the account jobs.
 ACCOUNT_SUBJECT = "crm.accounts.cdc-value"
 NAME_COUNTER_ID = 11
@@ -34,7 +32,7 @@ class RegisteredSchema:
     version: int
     deleted: bool
     text: str
-    schema: RecordSchema
+    schema: RecordSchema | None
 
 
 def registry_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,30 +40,33 @@ def registry_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_registry(registry: DataFrame) -> dict[int, RegisteredSchema]:
-    """Collect a registry table (bounded metadata) into ``{schema_id: RegisteredSchema}``."""
-    rows = (
-        registry.select("schema_id", "subject", "version", "deleted", "schema_json")
-        .limit(MAX_SCHEMAS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"schema registry has more than {MAX_SCHEMAS} rows")
+    """Collect a registry table into ``{schema_id: RegisteredSchema}``; ``schema`` is None where it cannot be decoded."""
     out = {}
-    for r in rows:
+    for r in registry.select("schema_id", "subject", "version", "deleted", "schema_json").collect():
         out[int(r.schema_id)] = RegisteredSchema(
-            int(r.schema_id), r.subject, int(r.version), bool(r.deleted), r.schema_json, parse_schema(r.schema_json)
+            int(r.schema_id), r.subject, int(r.version), bool(r.deleted), r.schema_json, decodable_schema(r.schema_json)
         )
     return out
 
 
+def decodable_schema(text: str) -> RecordSchema | None:
+    """The parsed record schema, or None if it is no record or uses types that the decoder lacks."""
+    try:
+        schema = parse_schema(text)
+        compile_schema(schema)
+    except (NotImplementedError, ValueError):
+        return None
+    return schema
+
+
 def writer_schemas(registry: dict[int, RegisteredSchema]) -> dict[int, RecordSchema]:
-    """Every registered id a writer may name (deleted versions included)."""
-    return {k: v.schema for k, v in registry.items()}
+    """Every registered id whose records can be decoded (deleted versions included)."""
+    return {k: v.schema for k, v in registry.items() if v.schema is not None}
 
 
 def schema_for(registry: dict[int, RegisteredSchema], schema_id: int) -> RecordSchema:
-    if schema_id not in registry:
-        raise KeyError(f"schema id {schema_id} is not registered")
+    if schema_id not in registry or registry[schema_id].schema is None:
+        raise KeyError(f"schema id {schema_id} is not registered or cannot be decoded")
     return registry[schema_id].schema
 
 

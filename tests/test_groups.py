@@ -37,4 +37,5 @@ def test_group_resumes_and_a_rerun_reads_nothing_new(spark, tmp_path):
     assert jobs.consume_group(spark, first, commits, "g", TOPIC, state).count() == 0
     more = records(spark, {0: [3, 5, 9, 11], 1: [10, 12, 15], 2: [1, 2, 3]})
     got = sorted((r.partition, r.offset) for r in jobs.consume_group(spark, more, commits, "g", TOPIC, state).collect())
-    assert got == [(0, 11)]
+    # Partition 2 was at its end on the first run, so its new record is read now.
+    assert got == [(0, 11), (2, 3)]
