@@ -10,22 +10,19 @@ all. These operators split each group further by an offset bucket:
    what crosses bucket edges (the last row, a running maximum, a count);
 3. that table is joined back on ``(group, bucket)``.
 
-The edge table has one row per bucket, so its size is bounded by the
-offset range over the bucket width, not by the data in a hot group.
+The edge table has one row per non-empty bucket of a group: few for a hot
+group, up to one per record where a group's records lie far apart.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Offsets per bucket for per-group ordering.
 DEFAULT_WIDTH = 1 << 16
-# Upper bound on the buckets of a global numbering; the prefix table is
-# broadcast, so this bounds its size.
-MAX_NUMBERING_BUCKETS = 1 << 16
+# Offsets per bucket of a global numbering, and buckets whose counts one task adds up.
+NUMBERING_WIDTH, SPAN = 1 << 14, 1 << 12
 
 _B = "_ord_bucket"
 
@@ -91,31 +88,27 @@ def number_rows(
     order_cols: list[str],
     out_col: str = "seq",
     start: int | Column = 1,
-    max_buckets: int = MAX_NUMBERING_BUCKETS,
+    width: int = NUMBERING_WIDTH,
 ) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ``order_cols`` order, with no gap or repeat.
 
-    The first order column must be an integer (an offset). Rows are split
-    into at most ``max_buckets`` ranges of it; each range is numbered by a
-    window of its own, and a broadcast table of per-range counts shifts the
-    numbers. No single task sees more than one range.
+    The first order column must be a non-negative offset. Each range of ``width`` offsets is
+    numbered by a window of its own and shifted by the count of rows before it, so a task
+    sees at most ``width`` rows of each topic partition, however the offsets are spread.
     """
-    first = order_cols[0]
-    stats = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).collect()[0]
-    if stats.lo is None:
-        return df.withColumn(out_col, F.lit(None).cast("bigint"))
-    lo, hi = int(stats.lo), int(stats.hi)
-    width = max(1, math.ceil((hi - lo + 1) / max_buckets))
-    d = df.withColumn(_B, F.floor((F.col(first) - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    counts = d.groupBy(_B).agg(F.count(F.lit(1)).alias("_nb_n"))
-    # At most max_buckets rows, so one window over the whole table is bounded.
-    prefix = counts.withColumn(
-        "_nb_before",
-        F.coalesce(F.sum("_nb_n").over(Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(_B, "_nb_before")
+
+    def before(n: str, w: WindowSpec) -> Column:
+        return F.coalesce(F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    d = df.withColumn(_B, _bucket(order_cols[0], width))
+    counts = d.groupBy(_B).agg(F.count(F.lit(1)).alias("_nb_n")).withColumn("_nb_span", _bucket(_B, SPAN))
+    within = counts.withColumn("_nb_within", before("_nb_n", Window.partitionBy("_nb_span").orderBy(_B)))
+    spans = counts.groupBy("_nb_span").agg(F.sum("_nb_n").alias("_nb_total"))
+    spans = spans.select("_nb_span", before("_nb_total", Window.orderBy("_nb_span")).alias("_nb_earlier"))
+    prefix = within.join(spans, "_nb_span").select(_B, (F.col("_nb_within") + F.col("_nb_earlier")).alias("_nb_before"))
     w = Window.partitionBy(_B).orderBy(*[F.col(c) for c in order_cols])
     base = start if isinstance(start, Column) else F.lit(start)
-    out = d.join(F.broadcast(prefix), on=_B, how="inner").withColumn(
+    out = d.join(prefix, on=_B).withColumn(
         out_col, (base.cast("bigint") + F.col("_nb_before") + F.row_number().over(w) - 1).cast("bigint")
     )
     return out.drop(_B, "_nb_before")

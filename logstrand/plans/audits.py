@@ -48,7 +48,7 @@ def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = all_records(spark, data_dir, CONSUMED_TABLES, columns=[])
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     behind = (
-        recs.join(F.broadcast(positions), ["topic", "partition"])
+        recs.join(positions, ["topic", "partition"])
         .filter(F.col("offset") >= F.col("position"))
         .groupBy("group_id", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("lag"))
@@ -120,7 +120,7 @@ def hot_key_report(spark: SparkSession, data_dir: str, k: int = HOT_KEYS) -> Dat
     counts = recs.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     top = top_k(counts, ["topic"], [F.desc("records"), F.asc("key")], k)
     # One row per topic: a topic list is bounded by the cluster's topic count.
-    out = top.join(F.broadcast(totals), "topic")
+    out = top.join(totals, "topic")
     return out.select(
         "topic", F.col("rank").cast("int"), "key", F.col("records").cast("bigint"),
         (F.col("records") / F.col("total")).cast("double").alias("share"),
@@ -177,7 +177,7 @@ def schema_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ids = reg.registered_ids(reg.registry_table(spark, data_dir)).withColumn("registered", F.lit(True))
     # The registry is schema metadata, one row per registered schema.
-    out = counts.join(F.broadcast(ids), "schema_id", "left")
+    out = counts.join(ids, "schema_id", "left")
     return out.select(
         "partition", "schema_id", "records", F.coalesce("registered", F.lit(False)).alias("registered"), "first_ts", "last_ts"
     )
@@ -246,7 +246,7 @@ def approx_heavy_hitter_keys(spark: SparkSession, data_dir: str, support: float
     recs = all_records(spark, data_dir, columns=["key"])
     totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
     counts = recs.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_records"))
-    out = counts.join(F.broadcast(totals), "topic").filter(F.col("est_records") >= F.lit(support) * F.col("total"))
+    out = counts.join(totals, "topic").filter(F.col("est_records") >= F.lit(support) * F.col("total"))
     return out.select("topic", "key", F.col("est_records").cast("bigint"))
 
 
@@ -481,7 +481,7 @@ def consumer_group_stall_report(spark: SparkSession, data_dir: str, stall_after_
     recs = all_records(spark, data_dir, CONSUMED_TABLES, columns=["timestamp"])
     # One row per group and topic partition: bounded by the commit metadata.
     waiting = (
-        recs.join(F.broadcast(latest), ["topic", "partition"])
+        recs.join(latest, ["topic", "partition"])
         .filter(F.col("offset") >= F.col("position"))
         .groupBy("group_id", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("waiting"), F.max("timestamp").alias("newest_ts"))

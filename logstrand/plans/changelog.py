@@ -11,8 +11,11 @@ from logstrand.functions.binary import is_long_key, long_key, low32
 from logstrand.operators import changelog as cl
 from logstrand.operators.ordering import with_previous
 from logstrand.plans import accounts as acc
+from logstrand.plans import jobs
 from logstrand.session import new_run_dir
-from logstrand.sources.topics import ACCOUNT_CHANGES, read_records, read_topic
+from logstrand.sources import registry as reg
+from logstrand.sources.topics import ACCOUNT_CHANGES, read_records, read_topic, read_topic_stream
+from logstrand.streaming.merge import read_current
 from logstrand.streaming.sinks import write_topic
 
 SNAPSHOT_TIME = dt.datetime(2026, 3, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -32,8 +35,9 @@ def compact_changelog_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the account topic and publish it in offset order per partition; returns the written topic."""
     out = new_run_dir(spark, "compacted")
-    write_topic(compact_changelog_frame(spark, data_dir), out)
-    return spark.read.parquet(out).select("partition", "key", "value", "offset", "timestamp")
+    compacted = compact_changelog_frame(spark, data_dir)
+    write_topic(compacted, out)
+    return spark.read.schema(compacted.schema).parquet(out).select("partition", "key", "value", "offset", "timestamp")
 
 
 def changelog_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -118,7 +122,18 @@ def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_changelog_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state a merged account table ends in: latest good change per key, deletes applied."""
+    """Merge the account topic, read as a stream, into a table of current accounts; returns the table."""
+    run = new_run_dir(spark, "current-accounts")
+    changes = read_topic_stream(spark, data_dir, ACCOUNT_CHANGES)
+    jobs.run_merge_stream(spark, changes, reg.load(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
+    merged = read_current(spark, f"{run}/table")
+    if merged is None:
+        return current_accounts(spark, data_dir)
+    return merged.select("key", "name", "val2", "segment", "offset", "timestamp")
+
+
+def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account table computed at once: latest good change per key, deletes applied."""
     ch = acc.keyed(acc.account_changes(spark, data_dir))
     good = ch.filter(
         F.col("value").isNull()

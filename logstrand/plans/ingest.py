@@ -1,7 +1,8 @@
 """Topic conversions: binary topics to typed tables and typed tables back to topics.
 
-Each ingest returns the rows it could type; the matching ``*_quarantine``
-function returns the others with their raw bytes and a reason.
+Each ingest returns the rows it could type and stores the others in a
+dead-letter table; the matching ``*_quarantine`` function returns those, with
+their raw bytes and a reason, without storing anything.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from logstrand.functions.resolution import writer_can_feed
 from logstrand.operators import records as rec
 from logstrand.operators.ranking import top_k
 from logstrand.plans import accounts as acc
+from logstrand.plans.dead_letters import split_bad
 from logstrand.session import new_run_dir
 from logstrand.sources import registry as reg
 from logstrand.sources.topics import (
@@ -56,9 +58,8 @@ def changelog_rows(df: DataFrame) -> DataFrame:
 def changelog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account topic as changes: one row per change with its long key and a delete flag."""
     d = changelog_rows(read_records(spark, data_dir, ACCOUNT_CHANGES))
-    return d.filter(F.col("_bad").isNull()).select(
-        "partition", "offset", "timestamp", F.col("long_key").alias("key"), "value", "is_delete"
-    )
+    columns = ["partition", "offset", "timestamp", F.col("long_key").alias("key"), "value", "is_delete"]
+    return split_bad(d, "_bad", columns, "changelog-scan")
 
 
 def changelog_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,8 @@ def long_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """8-byte long keys and UTF-8 values; keys of another size are quarantined."""
-    d = long_records(spark, data_dir).filter(F.col("_bad").isNull())
-    return d.select("partition", "offset", "timestamp", F.col("long_key").alias("key"), utf8_text("value").alias("value"))
+    columns = ["partition", "offset", "timestamp", F.col("long_key").alias("key"), utf8_text("value").alias("value")]
+    return split_bad(long_records(spark, data_dir), "_bad", columns, "long-topic")
 
 
 def long_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +109,11 @@ def decoded_triples(spark: SparkSession, data_dir: str, records: DataFrame | Non
 
 def avro_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw Avro triple topic as a typed table; undecodable values are quarantined."""
-    d = decoded_triples(spark, data_dir).filter(F.col("decode_error").isNull())
-    return d.select(
+    columns = [
         "partition", "offset", utf8_text("key").alias("key"),
         F.col("record.str1").alias("str1"), F.col("record.str2").alias("str2"), F.col("record.int1").alias("int1"),
-    )
+    ]
+    return split_bad(decoded_triples(spark, data_dir), "decode_error", columns, "avro-topic")
 
 
 def avro_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +133,8 @@ def avro_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def framed_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixed-version framed values aligned by field name into one struct; bad values quarantined."""
-    d = acc.account_changes(spark, data_dir).filter(acc.is_decoded())
-    return d.select("partition", "offset", "key", "schema_id", "record")
+    d = acc.account_changes(spark, data_dir).filter(F.col("value").isNotNull())
+    return split_bad(d, "decode_error", ["partition", "offset", "key", "schema_id", "record"], "framed-topic")
 
 
 def framed_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,28 +142,18 @@ def framed_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.quarantine(d, F.when(acc.is_bad(), F.col("decode_error")))
 
 
-def by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded account changes with their writer id and that version's fields."""
-    d = acc.account_changes(spark, data_dir).filter(acc.is_decoded())
-    return d.select(
-        "partition", "offset", "key", "schema_id",
-        *[F.col(f"record.{f}").alias(f) for f, _ in acc.ACCOUNT_FIELDS],
-    )
-
-
 def split_by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each decoded account change to a table per writer schema id; bad changes to a quarantine.
 
-    The tables are folders ``schema_id=<id>`` under one run folder, written in
-    one pass; the result is read back from them.
+    The tables are folders ``schema_id=<id>`` under one run folder; the result is read back from them.
     """
-    run = new_run_dir(spark, "by-version")
-    by_schema_version(spark, data_dir).write.mode("overwrite").partitionBy("schema_id").parquet(f"{run}/tables")
-    framed_topic_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{run}/quarantine")
-    back = spark.read.parquet(f"{run}/tables")
-    return back.select(
-        "partition", "offset", "key", F.col("schema_id").cast("int"), *[f for f, _ in acc.ACCOUNT_FIELDS]
+    rows = framed_topic_ingest(spark, data_dir).select(
+        "partition", "offset", "key", F.col("schema_id").cast("int").alias("schema_id"),
+        *[F.col(f"record.{f}").alias(f) for f, _ in acc.ACCOUNT_FIELDS],
     )
+    tables = new_run_dir(spark, "by-version")
+    rows.write.partitionBy("schema_id").parquet(tables)
+    return spark.read.schema(rows.schema).parquet(tables).select(rows.columns)
 
 
 def framed_topic_publish(spark: SparkSession, data_dir: str, schema_id: int = 2) -> DataFrame:
@@ -223,8 +214,8 @@ def typed_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixed-version changes read through one reader schema: defaults filled, numbers widened."""
     registry = reg.load(spark, data_dir)
     reader = reg.schema_for(registry, READER_SCHEMA_ID)
-    d = resolve_accounts(spark, data_dir).filter(F.col("_bad").isNull())
-    return d.select("partition", "offset", "key", *reader.field_names)
+    columns = ["partition", "offset", "key", *reader.field_names]
+    return split_bad(resolve_accounts(spark, data_dir), "_bad", columns, "typed-topic")
 
 
 def typed_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +223,10 @@ def typed_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_topic_publish(spark: SparkSession, data_dir: str, schema_id: int = READER_SCHEMA_ID) -> DataFrame:
-    """Account records conformed to a declared type and published framed with its id."""
+    """Account records conformed to a declared type and published framed with its id.
+
+    Changes that lack a required field are quarantined.
+    """
     registry = reg.load(spark, data_dir)
     target = reg.schema_for(registry, schema_id)
     d = acc.account_changes(spark, data_dir).filter(acc.is_decoded())
@@ -245,8 +239,9 @@ def typed_topic_publish(spark: SparkSession, data_dir: str, schema_id: int = REA
         elif not f.type.nullable:
             required_ok = required_ok & v.isNotNull()
         values[f.name] = v
-    d = d.filter(required_ok)
-    return d.select("partition", "offset", "key", encode_framed(schema_id, target, values).alias("value"))
+    missing = F.when(~required_ok, F.lit(rec.REASON_NULL_FIELD))
+    columns = ["partition", "offset", "key", encode_framed(schema_id, target, values).alias("value")]
+    return split_bad(d, missing, columns, "typed-publish")
 
 
 # ---------------------------------------------------------------- windowed keys
@@ -267,8 +262,9 @@ def windowed_rows(df: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
 
 def windowed_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly count topic as (key, window start and end, count); malformed rows quarantined."""
-    d = windowed_rows(read_records(spark, data_dir, WINDOWED_COUNTS)).filter(F.col("_bad").isNull())
-    return d.select("partition", "offset", "timestamp", F.col("wkey").alias("key"), "window_start", "window_end", "count")
+    d = windowed_rows(read_records(spark, data_dir, WINDOWED_COUNTS))
+    columns = ["partition", "offset", "timestamp", F.col("wkey").alias("key"), "window_start", "window_end", "count"]
+    return split_bad(d, "_bad", columns, "windowed-topic")
 
 
 def windowed_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,8 +300,9 @@ def ranked_rows(df: DataFrame) -> DataFrame:
 
 def ranked_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per list element with its rank, largest first; malformed lists quarantined."""
-    d = ranked_rows(read_records(spark, data_dir, RANKED_LISTS)).filter(F.col("_bad").isNull())
-    return d.select("partition", "offset", long_key("key").alias("key"), F.posexplode("items")).select(
+    d = ranked_rows(read_records(spark, data_dir, RANKED_LISTS))
+    lists = split_bad(d, "_bad", ["partition", "offset", long_key("key").alias("key"), "items"], "ranked-lists")
+    return lists.select("partition", "offset", "key", F.posexplode("items")).select(
         "partition", "offset", "key", (F.col("pos") + 1).cast("int").alias("rank"), F.col("col").alias("item")
     )
 
@@ -348,9 +345,8 @@ def remap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remap_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account records remapped to (id, name, counter); the id here is the change's partition."""
-    d = remap_rows(spark, data_dir).filter(F.col("_bad").isNull())
     record = rec.remap(F.col("record.name"), F.col("record.val2"), F.col("partition"))
-    return d.select("partition", "offset", record.alias("record"))
+    return split_bad(remap_rows(spark, data_dir), "_bad", ["partition", "offset", record.alias("record")], "remap-record")
 
 
 def remap_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,9 +374,9 @@ def map_values(spark: SparkSession, data_dir: str, fn=None) -> DataFrame:
     name in upper case (full Unicode case mapping, so 'ß' becomes 'SS').
     """
     f = fn or (lambda record: F.upper(record["name"]))
-    d = map_value_rows(spark, data_dir).filter(F.col("_bad").isNull())
-    value = F.when(F.col("value").isNull(), F.lit(None).cast("string")).otherwise(f(F.col("record")))
-    return d.select("partition", "offset", F.col("account").alias("key"), value.alias("value"))
+    value = F.when(F.col("value").isNotNull(), f(F.col("record")))
+    columns = ["partition", "offset", F.col("account").alias("key"), value.alias("value")]
+    return split_bad(map_value_rows(spark, data_dir), "_bad", columns, "map-values")
 
 
 def map_values_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

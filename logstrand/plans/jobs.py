@@ -47,6 +47,8 @@ from logstrand.sources.topics import (
     distinct_records,
     read_all_topics,
     read_records,
+    read_topic,
+    read_topic_stream,
 )
 from logstrand.streaming import sinks
 from logstrand.streaming.merge import merge_batch
@@ -138,6 +140,16 @@ def publish_long_batch(d: DataFrame, batch_id: int, topic_dir: str, text_dir: st
     sinks.write_batch_parquet(rec.quarantine(d, "_bad"), quarantine_dir, batch_id)
 
 
+def run_suffix_long_stream(source: DataFrame, run_dir: str, available_now: bool = True):
+    """Long-key suffix job over a topic stream; a later run goes on where the last one stopped."""
+    return run_batches(
+        source.dropDuplicates(RECORD_ID),
+        lambda b, i: publish_long_batch(suffix_long(b), i, f"{run_dir}/topic", f"{run_dir}/text", f"{run_dir}/quarantine"),
+        f"{run_dir}/checkpoint",
+        available_now,
+    )
+
+
 def suffix_long_key_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-keyed names with 'aggiuntina' appended; publishes a topic, a 'key , value' dump and a quarantine."""
     d = suffix_long(read_records(spark, data_dir, LONG_KEY_RECORDS))
@@ -214,10 +226,20 @@ def run_number_names_stream(spark, source: DataFrame, schema: RecordSchema, run_
 
 
 def number_names_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each name wrapped in a raw Avro (name, counter) record numbered in arrival order; bad records quarantined."""
+    """Each name wrapped in a raw Avro (name, counter) record numbered in arrival order.
+
+    Publishes the topic, its echo and a quarantine; the result is read back from the topic.
+    """
     schema = reg.schema_for(reg.load(spark, data_dir), reg.NAME_COUNTER_ID)
-    out, _ = number_names(read_records(spark, data_dir, LONG_KEY_RECORDS), schema)
-    return out.select("partition", "offset", "key", "name", "counter", "value")
+    run = new_run_dir(spark, "number-names")
+    store = SequenceStore(spark, f"{run}/sequence")
+    records = read_records(spark, data_dir, LONG_KEY_RECORDS)
+    numbered_batch(spark, records, 0, schema, store, f"{run}/topic", f"{run}/echo", f"{run}/quarantine")
+    topic = decode_raw(spark.read.parquet(sinks.batch_path(f"{run}/topic", 0)), "value", schema)
+    return topic.select(
+        "partition", "offset", long_key("key").alias("key"), F.col("record.name").alias("name"),
+        F.col("record.counter").alias("counter"), "value",
+    )
 
 
 def sequence_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,11 +280,19 @@ def remap_changes(changes: DataFrame, target: RecordSchema, start: int = 1,
 
 
 def remap_account_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Framed account changes remapped to raw Avro (id, name, counter), every change published, tombstones too."""
+    """Framed account changes remapped to raw Avro (id, name, counter), every change published, tombstones too.
+
+    Publishes the topic, its echo and a quarantine; the result is read back from the topic.
+    """
     registry = reg.load(spark, data_dir)
     target = reg.schema_for(registry, reg.ID_NAME_COUNTER_ID)
-    out, _ = remap_changes(acc.decoded_changes(spark, data_dir, registry), target)
-    return out.select("partition", "offset", "key", "id", "name", "counter", "value")
+    run = new_run_dir(spark, "remap-accounts")
+    remap_batch(spark, acc.decoded_changes(spark, data_dir, registry), 0, target, run)
+    topic = decode_raw(spark.read.parquet(sinks.batch_path(f"{run}/topic", 0)), "value", target)
+    return topic.select(
+        "partition", "offset", long_key("key").alias("key"),
+        *[F.col(f"record.{f}").alias(f) for f in ("id", "name", "counter")], "value",
+    )
 
 
 def remap_echo(published: DataFrame, target: RecordSchema) -> DataFrame:
@@ -271,29 +301,30 @@ def remap_echo(published: DataFrame, target: RecordSchema) -> DataFrame:
     return dec.withColumn("echo", rec.name_counter_text(F.col("record.name"), F.col("record.counter")))
 
 
-def run_remap_stream(spark, source: DataFrame, registry, run_dir: str, available_now: bool = True):
-    """Remap job over a changelog stream; ids continue across batches from the saved count."""
-    target = reg.schema_for(registry, reg.ID_NAME_COUNTER_ID)
+def remap_batch(spark, changes: DataFrame, batch_id: int, target: RecordSchema, run_dir: str) -> None:
+    """Publish one batch of decoded changes: topic, echo, quarantine, and the count its ids end at."""
     store = SequenceStore(spark, f"{run_dir}/sequence")
+    base = store.base(batch_id)
+    out, bad = remap_changes(changes, target, base + 1)
+    sinks.write_batch_parquet(
+        out.select("partition", "offset", "timestamp", long_to_bytes("key").alias("key"), "value"),
+        f"{run_dir}/topic", batch_id,
+    )
+    published = spark.read.parquet(sinks.batch_path(f"{run_dir}/topic", batch_id))
+    sinks.write_batch_text(remap_echo(published, target), "echo", f"{run_dir}/echo", batch_id)
+    sinks.write_batch_parquet(bad, f"{run_dir}/quarantine", batch_id)
+    store.save(batch_id, base + published.filter(F.col("value").isNotNull()).count())
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        base = store.base(batch_id)
-        out, bad = remap_changes(acc.decode_accounts(batch, registry), target, base + 1)
-        out.persist()
-        try:
-            n = out.filter(F.col("id").isNotNull()).count()
-            sinks.write_batch_parquet(
-                out.select("partition", "offset", "timestamp", long_to_bytes("key").alias("key"), "value"),
-                f"{run_dir}/topic", batch_id,
-            )
-            published = spark.read.parquet(sinks.batch_path(f"{run_dir}/topic", batch_id))
-            sinks.write_batch_text(remap_echo(published, target), "echo", f"{run_dir}/echo", batch_id)
-            sinks.write_batch_parquet(bad, f"{run_dir}/quarantine", batch_id)
-        finally:
-            out.unpersist()
-        store.save(batch_id, base + n)
 
-    return run_batches(source.dropDuplicates(RECORD_ID), step, f"{run_dir}/checkpoint", available_now)
+def run_remap_stream(spark, source: DataFrame, registry, run_dir: str, available_now: bool = True):
+    """Remap job over a changelog stream; ids continue across batches from the saved count."""
+    target = reg.schema_for(registry, reg.ID_NAME_COUNTER_ID)
+    return run_batches(
+        source.dropDuplicates(RECORD_ID),
+        lambda b, i: remap_batch(spark, acc.materialize(acc.decode_accounts(b, registry)), i, target, run_dir),
+        f"{run_dir}/checkpoint",
+        available_now,
+    )
 
 
 def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,9 +339,8 @@ def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("decode_error").isNotNull(), F.col("decode_error"))
         .when(F.col("record.name").isNull() | F.col("record.val2").isNull(), F.lit(rec.REASON_NULL_FIELD))
     )
-    d = changes.withColumn("_bad", bad).filter(F.col("_bad").isNotNull())
-    return d.select("partition", "offset", F.col("_bad").alias("reason"), F.col("key").alias("raw_key"),
-                    F.col("value").alias("raw_value"))
+    letters = acc.materialize(rec.quarantine(changes.withColumn("_bad", bad), "_bad"), "dead-letters")
+    return letters.select("partition", "offset", "reason", "raw_key", "raw_value")
 
 
 # ---------------------------------------------------------------- group exports and subscriptions
@@ -450,15 +480,12 @@ def start_from_timestamp(spark: SparkSession, data_dir: str, at: dt.datetime = S
     starts = recs.filter(F.col("timestamp") >= F.lit(at)).groupBy("topic", "partition").agg(
         F.min("offset").alias("_start")
     )
-    # One row per topic partition: bounded by the topic's partition count.
-    out = recs.join(F.broadcast(starts), ["topic", "partition"]).filter(F.col("offset") >= F.col("_start"))
+    out = recs.join(starts, ["topic", "partition"]).filter(F.col("offset") >= F.col("_start"))
     return out.select("partition", "offset", "key", "value", "timestamp")
 
 
 def replay_from_offsets(spark: SparkSession, data_dir: str, start: int = REPLAY_START, end: int = REPLAY_END) -> DataFrame:
     """Records with start <= offset < end in every partition (the range reaches the Parquet scan)."""
-    from logstrand.sources.topics import read_topic
-
     recs = read_topic(spark, data_dir, LONG_KEY_RECORDS).filter((F.col("offset") >= start) & (F.col("offset") < end))
     return distinct_records(recs).select("partition", "offset", "key", "value", "timestamp")
 
@@ -470,7 +497,7 @@ def land(spark: SparkSession, records: DataFrame, table: str) -> DataFrame:
         existing = spark.read.parquet(table).select("topic", "day", "partition", "offset")
         # Only the (topic, day) partitions present in the new rows are read back.
         touched = new.select("topic", "day").distinct()
-        existing = existing.join(F.broadcast(touched), ["topic", "day"], "left_semi")
+        existing = existing.join(touched, ["topic", "day"], "left_semi")
         new = new.join(existing, ["topic", "day", "partition", "offset"], "left_anti")
     except Exception as e:  # the table does not exist yet
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
@@ -497,16 +524,24 @@ def hourly_change_counts(changes: DataFrame) -> DataFrame:
     counts = keyed.groupBy(long_key("key").alias("account"), hour_start("timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("count")
     )
+    return as_windowed_records(counts)
+
+
+def as_windowed_records(counts: DataFrame) -> DataFrame:
     return counts.withColumns(
         {"key": wk.windowed_key(long_to_bytes("account"), "window_start"), "value": long_to_bytes("count")}
     )
 
 
 def hourly_change_counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final per-account hourly change counts with their windowed-key topic records."""
-    return hourly_change_counts(read_records(spark, data_dir, ACCOUNT_CHANGES, columns=["key", "timestamp"])).select(
-        "account", "window_start", "count", "key", "value"
-    )
+    """Stream the account topic into a windowed topic of hourly counts; returns each window's last count.
+
+    Counts only grow, so the greatest count published for a window is its last.
+    """
+    run = new_run_dir(spark, "hourly-counts")
+    run_hourly_counts_stream(read_topic_stream(spark, data_dir, ACCOUNT_CHANGES), f"{run}/topic", f"{run}/checkpoint")
+    published = spark.read.schema("account long, window_start timestamp, count long").parquet(f"{run}/topic")
+    return as_windowed_records(published.groupBy("account", "window_start").agg(F.max("count").alias("count")))
 
 
 def run_hourly_counts_stream(source: DataFrame, topic_dir: str, checkpoint: str, available_now: bool = True):
@@ -537,8 +572,6 @@ def watermarked_counts(stream: DataFrame, watermark: str = "1 hour") -> DataFram
 
 def windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per account from a stream of the topic with a one-hour watermark (append output)."""
-    from logstrand.sources.topics import read_topic_stream
-
     run = new_run_dir(spark, "watermark")
     stream = read_topic_stream(spark, data_dir, ACCOUNT_CHANGES).dropDuplicates(RECORD_ID)
     q = (

@@ -38,7 +38,7 @@ def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFram
     """
     p = positions.select("topic", "partition", "position")
     return (
-        records.join(F.broadcast(p), on=["topic", "partition"], how="inner")
+        records.join(p, on=["topic", "partition"], how="inner")
         .filter(F.col("offset") >= F.col("position"))
         .drop("position")
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def run_batches(
@@ -84,7 +83,3 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Everything a per-batch sink holds, without the batch id column."""
     df = spark.read.parquet(path)
     return df.drop("batch_id") if "batch_id" in df.columns else df
-
-
-def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(int(batch_id)))

@@ -25,13 +25,22 @@ def skewed_rows(n: int = 400, seed: int = 7):
 def test_number_rows_has_no_gap_or_repeat(spark):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "g string, p int, offset long, v long")
-    out = number_rows(df, ["offset", "p"], "seq", max_buckets=7).collect()
+    out = number_rows(df, ["offset", "p"], "seq", width=40).collect()
     expected = sorted(rows, key=lambda r: (r[2], r[1]))
     got = sorted(out, key=lambda r: r.seq)
     assert [r.seq for r in got] == list(range(1, len(rows) + 1))
     assert [(r.offset, r.p) for r in got] == [(r[2], r[1]) for r in expected]
 
 
+def test_numbering_ranges_stay_small_when_one_partition_is_far_ahead(spark):
+    ahead = 10**12
+    rows = [(0, o) for o in range(300)] + [(1, ahead + 7 * o) for o in range(300)]
+    df = spark.createDataFrame(rows, "p int, offset long")
+    out = number_rows(df, ["offset", "p"], "seq", width=16).collect()
+    assert [(r.p, r.offset) for r in sorted(out, key=lambda r: r.seq)] == rows
+    assert sorted(r.seq for r in out) == list(range(1, 601))
+
+
 def test_number_rows_continues_from_a_start(spark):
     df = spark.createDataFrame([(5,), (1,), (9,)], "offset long")
     assert sorted(r.seq for r in number_rows(df, ["offset"], "seq", start=101).collect()) == [101, 102, 103]

@@ -10,7 +10,7 @@ def plan_text(df) -> str:
 
 
 def test_avro_decoding_runs_no_python(spark, sf001):
-    for df in (ingest.framed_topic_ingest(spark, sf001), ingest.avro_topic_ingest(spark, sf001)):
+    for df in (ingest.framed_topic_quarantine(spark, sf001), ingest.decoded_triples(spark, sf001)):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 

@@ -140,7 +140,7 @@ def test_stream_runners_for_latest_numbers_counts_and_merge(spark, tmp_path):
     registry = load_registry(registry_df(spark))
     jobs.run_merge_stream(spark, stream(), registry, f"{run}/table", f"{run}/ck-merge")
     got = sorted((r.key, r.name, r.val2) for r in read_current(spark, f"{run}/table").collect())
-    want = sorted((r.key, r.name, r.val2) for r in changelog.merge_changelog_into_table(spark, write_tables(
+    want = sorted((r.key, r.name, r.val2) for r in changelog.current_accounts(spark, write_tables(
         spark, str(tmp_path / "tables2"), {"account_changes": topic_df(spark, rows), "schema_registry": registry_df(spark)}
     )).collect())
     assert got == want
