@@ -42,11 +42,20 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", "[0-9a-f]{16,}"),
 )
+#: What may stand between the lines of a key: white space, escaped line ends, quotes and comment marks.
+BETWEEN = "(?:[\\x09-\\x0D\\x20\"'`+/#>*|,;]|\\\\[nrt]?)*+"
+#: A private key up to its END line. Without one it ends with its base64 text, whose last line may be short.
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    "(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    f"|(?:{BETWEEN}(?:Proc-Type|DEK-Info):[^\\r\\n\\\\]*+)*+"
+    f"(?:(?:{BETWEEN}[A-Za-z0-9+/=]{{16,}}+)++(?:{BETWEEN}[A-Za-z0-9+/=]++)?+)?+)"
+)
 MORE_RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", "eyJ[A-Za-z0-9_-]{10,}\\.eyJ[A-Za-z0-9_-]{10,}\\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 
 
