@@ -1,7 +1,7 @@
 """Find licence notices in texts with a positional index of rare licence words.
 
-The index lists, for each word of the known notices, where it stands in which notice. A text
-looks up its rarest licence words, by their document frequency in the corpus. Each hit says
+The index lists where the rarest words of each known notice stand in it, by their document
+frequency in the corpus. All places of these words in a text are looked up. Each hit says
 where the notice would begin; places that several words agree on are compared word by word,
 and count if enough words stand in place and the notice's key phrase is among them.
 """
@@ -9,7 +9,6 @@ and count if enough words stand in place and the notice's key phrase is among th
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,8 +39,6 @@ NOTICES = (
     ("cc-by-nc-4.0", "licensed under cc by nc 4.0", "cc by nc 4"),
     ("cc-by-sa-4.0", "licensed under cc by sa 4.0", "cc by sa 4"),
 )
-#: A text looks up so many of its licence words, the rarest ones, each at all of its places.
-RARE_WORDS = 8
 #: A notice counts if this share of its words stands in place.
 MIN_SHARE = 0.8
 
@@ -88,35 +85,39 @@ def document_frequencies(docs: DataFrame) -> dict[str, int]:
 
 
 class NoticeIndex:
-    """The positional index over the notices, with the rarity of their words."""
+    """The positional index over the rarest words of each notice.
+
+    A notice has two more of them than it may have words out of place, so wherever it counts,
+    two or more of them agree on its place.
+    """
 
     def __init__(self, frequencies: dict[str, int]):
         known = notice_words()
-        self.rank = {h: i for i, h in enumerate(sorted(known, key=lambda h: (frequencies.get(known[h], 0), known[h])))}
-        self.words = np.array(sorted(known), np.uint64)
-        self.notices = [(label, _hashes(text), _hashes(key)) for label, text, key in NOTICES]
-        self.postings = defaultdict(list)
-        for i, (_, text, _) in enumerate(self.notices):
-            for at, word in enumerate(text.tolist()):
-                self.postings[word].append((i, at))
-
-    def search(self, words: np.ndarray, where: np.ndarray) -> dict[str, float]:
-        """The notices of a text with the best share of their words in place; ``where`` has its licence words."""
-        own = words[where]
-        rare = sorted(set(own.tolist()), key=self.rank.get)[:RARE_WORDS]
-        votes = Counter()
-        for word in rare:
-            for at in where[own == np.uint64(word)].tolist():
-                votes.update((i, at - k) for i, k in self.postings[word])
-        found: dict[str, float] = {}
-        for (i, start), n in votes.items():
-            label, text, key = self.notices[i]
-            if n < 2 or start < 0:
-                continue
-            there = words[start : start + len(text)]
-            share = float((there == text[: len(there)]).sum() / len(text))
-            if share >= MIN_SHARE and len(_places(there, key)):
-                found[label] = max(share, found.get(label, 0.0))
+        rank = {h: (frequencies.get(w, 0), w) for h, w in known.items()}
+        self.notices = []
+        for label, notice, phrase in NOTICES:
+            text, key = _hashes(notice), _hashes(phrase)
+            missing = sum((len(text) - k) / len(text) >= MIN_SHARE for k in range(1, len(text)))
+            rare = sorted(range(len(text)), key=lambda k: rank[int(text[k])])[: missing + 2]
+            self.notices.append((label, text, key, rare))
+        self.words = np.unique(np.concatenate([text[rare] for _, text, _, rare in self.notices]))
+
+    def search(self, words: np.ndarray, at: np.ndarray) -> list[dict[str, float]]:
+        """For each text, its notices with the best share of their words in place; ``at`` has where texts begin."""
+        where = np.flatnonzero(np.isin(words, self.words))
+        own, begin = words[where], at[np.searchsorted(at, where, "right") - 1]
+        hits = {int(w): np.flatnonzero(own == w) for w in self.words}
+        found: list[dict[str, float]] = [{} for _ in at[1:]]
+        for label, text, key, rare in self.notices:
+            hit = np.concatenate([hits[int(text[k])] for k in rare])
+            starts = where[hit] - np.repeat(rare, [len(hits[int(text[k])]) for k in rare])
+            places, votes = np.unique(starts[starts >= begin[hit]], return_counts=True)
+            for start in places[votes > 1]:
+                doc = int(np.searchsorted(at, start, "right")) - 1
+                there = words[start : min(start + len(text), at[doc + 1])]
+                share = float((there == text[: len(there)]).sum() / len(text))
+                if share >= MIN_SHARE and len(_places(there, key)):
+                    found[doc][label] = max(share, found[doc].get(label, 0.0))
         return found
 
 
@@ -136,18 +137,14 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in batches:
             for part in slices(batch, "text"):
                 words, at = word_hashes(part["text"], fold_case=True, letters=LETTERS)
-                places, notices = [[] for _ in range(part.num_rows)], [[] for _ in range(part.num_rows)]
+                places = [[] for _ in range(part.num_rows)]
                 for phrase, label in phrases:
                     found = _places(words, phrase)
                     doc = np.searchsorted(at, found, "right") - 1
                     for d, w in zip(doc, found, strict=True):
                         if w + len(phrase) <= at[d + 1]:
                             places[d].append({"word": int(w - at[d]), "label": label})
-                where = np.flatnonzero(np.isin(words, index.words))
-                cuts = np.searchsorted(where, at)
-                for d in np.flatnonzero(np.diff(cuts) > 1):
-                    found = index.search(words[at[d] : at[d + 1]], where[cuts[d] : cuts[d + 1]] - at[d])
-                    notices[d] = [{"label": k, "share": v} for k, v in sorted(found.items())]
+                notices = [[{"label": k, "share": v} for k, v in sorted(x.items())] for x in index.search(words, at)]
                 columns = [part[id_col], pa.array(np.diff(at)), pa.array(places, place), pa.array(notices, notice)]
                 yield pa.RecordBatch.from_arrays(columns, [id_col, "n_words", "phrase_places", "notices"])
 
