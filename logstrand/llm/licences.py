@@ -25,6 +25,29 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+#: The GNU licences: label, name, version, and the date in the title of the licence text.
+GNU = (
+    ("gpl-2.0", "gnu general public license", "version 2", "june 1991"),
+    ("gpl-3.0", "gnu general public license", "version 3", "29 june 2007"),
+    ("lgpl-2.0", "gnu library general public license", "version 2", "june 1991"),
+    ("lgpl-2.1", "gnu lesser general public license", "version 2.1", "february 1999"),
+    ("lgpl-3.0", "gnu lesser general public license", "version 3", "29 june 2007"),
+    ("agpl-3.0", "gnu affero general public license", "version 3", "19 november 2007"),
+)
+
+
+def gnu_notices(label: str, name: str, version: str, date: str) -> tuple[tuple[str, str, str], ...]:
+    """The usual file headers of a GNU licence, and the title of its text."""
+    start = f"is free software you can redistribute it and or modify it under the terms of the {name}"
+    by = "as published by the free software foundation"
+    return (
+        (label, f"{start} {by} either {version} of the license", f"{name} {by} either {version}"),
+        (label, f"{start} {by} {version} of the license", f"{name} {by} {version}"),
+        (label, f"{start} {version} {by}", f"{name} {version}"),
+        (label, f"{name} {version} {date}", f"{name} {version}"),
+    )
+
+
 #: Common notices: label, text and the phrase that must be found in it.
 NOTICES = (
     ("apache-2.0", "licensed under the apache license version 2.0", "apache license version 2"),
@@ -38,6 +61,27 @@ NOTICES = (
     ("cc-by-4.0", "licensed under cc by 4.0", "cc by 4"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4.0", "cc by nc 4"),
     ("cc-by-sa-4.0", "licensed under cc by sa 4.0", "cc by sa 4"),
+    *(notice for licence in GNU for notice in gnu_notices(*licence)),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2.0", "mozilla public license v 2.0"),
+    ("mpl-2.0", "mozilla public license version 2.0 1 definitions", "mozilla public license version 2.0"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1.1", "mozilla public license version 1.1"),
+    ("mpl-1.1", "mozilla public license version 1.1 1 definitions", "mozilla public license version 1.1"),
+    *(
+        (label, f"the accompanying materials are made available under the terms of the eclipse public license {version}",
+         f"eclipse public license {version}")
+        for label, version in (("epl-1.0", "v1.0"), ("epl-1.0", "v 1.0"), ("epl-2.0", "v2.0"), ("epl-2.0", "v 2.0"), ("epl-2.0", "2.0"))
+    ),
+    *(
+        (label, f"eclipse public license {version} the accompanying program is provided under the terms of this eclipse public license",
+         f"eclipse public license {version}")
+        for label, version in (("epl-1.0", "v 1.0"), ("epl-2.0", "v 2.0"))
+    ),
+    *(
+        ("isc", f"permission to use copy modify {and_or} distribute this software for any purpose with or without fee is hereby granted provided that",
+         "for any purpose with or without fee is hereby granted provided that")
+        for and_or in ("and", "and or")
+    ),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
 #: A notice counts if this share of its words stands in place.
 MIN_SHARE = 0.8
