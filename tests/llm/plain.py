@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -96,3 +97,65 @@ def licence_places(text):
     starts = [i for i, _ in places]
     labels = ",".join(sorted({x for _, x in places}))
     return len(w), len(places), min(starts, default=None), max(starts, default=None), labels
+
+
+def without_repeated_strings(docs, length):
+    """(id, bytes, bytes removed, removed runs, digest of the rest) for pairs of id and text."""
+    data = [(k, (t or "").encode()) for k, t in docs]
+    count = Counter(b[i : i + length] for _, b in data for i in range(len(b) - length + 1))
+    out = []
+    for k, b in data:
+        gone = bytearray(len(b))
+        for i in range(len(b) - length + 1):
+            if count[b[i : i + length]] > 1:
+                gone[i : i + length] = b"\1" * length
+        runs = len(re.findall(b"\1+", gone))
+        kept = bytes(x for x, g in zip(b, gone, strict=True) if not g)
+        out.append((k, len(b), sum(gone), runs, hashlib.sha256(kept).hexdigest()))
+    return sorted(out)
+
+
+def word_counts(texts):
+    return Counter(w for t in texts for w in re.findall("[A-Za-z\u00c0-\u00ff]+", (t or "").translate(LOWER)))
+
+
+def spelling_variants(counts, letters=5, least=3):
+    """(word, form, root, n, near words, n of the form) for all frequent words."""
+    counts = {w: n for w, n in counts.items() if len(w) >= letters and n >= least}
+    alphabet = {c for w in counts for c in w}
+    near, form = {}, {}
+    for w in counts:
+        cuts = [(w[:i], w[i:]) for i in range(len(w) + 1)]
+        edits = {a + b[1:] for a, b in cuts} | {a + c + b[d:] for a, b in cuts for c in alphabet for d in (0, 1)}
+        near[w] = (edits & counts.keys()) - {w}
+        best = min(near[w], key=lambda x: (-counts[x], x), default=None)
+        form[w] = best if best and counts[best] >= 2 * counts[w] else None
+
+    def root(w):
+        return root(form[w]) if form[w] else w
+
+    return {(w, form[w], root(w), n, len(near[w]), counts.get(form[w])) for w, n in counts.items()}
+
+
+def collocations(docs, support, top):
+    """(lang, rank, phrase, a, l, r, n, score) for pairs of text and language."""
+    counts, total = defaultdict(Counter), Counter()
+    for text, lang in docs:
+        for piece in re.split("[.,;:!?\x0a-\x0d]", (text or "").translate(LOWER)):
+            w = re.findall("[^\x20\x09]+", piece)
+            total[lang or "und"] += len(w)
+            counts[lang or "und"].update(tuple(w[i : i + n]) for n in range(1, 5) for i in range(len(w) - n + 1))
+    out = set()
+    for lang, f in counts.items():
+        frequent = {p: a for p, a in f.items() if len(p) > 1 and a >= support}
+        inner = {
+            p[i:j] for p, a in frequent.items() for i in range(len(p)) for j in range(i + 2, len(p) + 1)
+            if j - i < len(p) and 100 * a >= 80 * f[p[i:j]]
+        }
+        rows = []
+        for p in frequent.keys() - inner:
+            score, k = min((2000000 * f[p] // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+            rows.append((-score, -f[p], " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, phrase, l, r) in enumerate(sorted(rows)[:top], 1):
+            out.add((lang, rank, phrase.decode(), -a, l, r, total[lang], -score))
+    return out
