@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrand.llm.hashing import BASE, EXACT, INVERSE, U64, mixed, powers
-from logstrand.llm.tables import stored
+from logstrand.llm.tables import discard, stored
 
 LENGTH = 400
 GRAM, NEAR = 16, 160
@@ -117,8 +117,11 @@ class SuffixFamily:
         self.matches.append(stored(found.distinct(), "suffix-matches"))
         size = 1
         while self.levels and self.levels[-1][0] == size:
-            new = _sorted(new.union(self.levels.pop()[1]))
+            parts = [new, self.levels.pop()[1]]
+            new = _sorted(parts[0].union(parts[1]))
             size *= 2
+            for part in parts:
+                discard(part)
         self.levels.append((size, new))
         return self.matches[-1]
 
