@@ -45,13 +45,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(33))
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of whole rows that hold up to ``SLICE`` bytes of text each."""
+def slices(batch: pa.RecordBatch, text: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of whole rows that hold up to ``size`` bytes of text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(ends, before + SLICE, "right")))
+        end = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(at, end - at)
         at = end
 

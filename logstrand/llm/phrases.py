@@ -34,6 +34,8 @@ IN_WORD = np.ones(256, bool)
 IN_WORD[[0x09, 0x20]] = False
 #: Bits of the candidates' bitmap, 16 MB, and of the parts that are put together by Spark.
 BITS, BITMAP_BITS = 1 << 27, 4096 * 8
+#: Bytes of text that a task works on at a time; each takes about 30 bytes of memory.
+SLICE = 1 << 20
 
 
 class Words:
@@ -92,7 +94,7 @@ def frequent_in_a_shard(texts: DataFrame, found, support: int, shards: int) -> n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 keys, n = np.unique(found(Words(part)), return_counts=True)
                 columns = [np.full(len(keys), shard, np.int32), keys, n.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "h", "n"])
@@ -110,7 +112,7 @@ def phrase_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 words = Words(part)
                 for n in range(MAX_WORDS + 1):
                     starts, keys = words.phrases(n)
@@ -134,7 +136,7 @@ def spellings(texts: DataFrame, hashes: DataFrame) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 pieces = pc.split_pattern_regex(pc.fill_null(part["text"], ""), "[ \\t.,;:!?\\n\\v\\f\\r]").flatten()
                 words = pc.ascii_lower(pieces).unique()
                 words = words.filter(pc.not_equal(words, ""))
