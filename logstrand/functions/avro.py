@@ -10,9 +10,9 @@ header). This module turns a record schema into Catalyst expressions:
   JVM code (see ``decode_versions``);
 * encoding concatenates per-field binary pieces.
 
-Supported field types: null, boolean, int, long, float, double, string,
-bytes, enum, fixed and unions of null with one of these. Nested records,
-arrays and maps raise ``NotImplementedError`` when the plan is built.
+This covers flat records, whose fields are null, boolean, int, long, float,
+double, string, bytes, enum, fixed or unions of null with one of these.
+``logstrand.functions.nested`` reads and writes all others.
 
 Varints are zigzag-encoded, little-endian groups of 7 bits with the high bit
 set on every byte but the last (at most 10 bytes for a long).
@@ -73,10 +73,23 @@ class AvroType:
             raise NotImplementedError(f"union {self.describe()} has several non-null branches")
         return others[0]
 
+    @property
+    def members(self) -> list[tuple[int, "AvroType"]]:
+        """The branches of a union that hold values, with their places."""
+        return [(i, b) for i, b in enumerate(self.branches) if b.kind != "null"]
+
     def spark_type(self) -> str:
+        """The Spark type: a union with several kinds of values is a struct of member0, member1, ..."""
+        if self.kind == "union" and len(self.members) != 1:
+            inner = ",".join(f"member{i}:{b.spark_type()}" for i, (_, b) in enumerate(self.members))
+            return f"struct<{inner}>" if inner else _SPARK_TYPES["null"]
         t = self.value_type
-        if t.kind not in _SPARK_TYPES:
-            raise NotImplementedError(f"Avro type {t.kind} is not supported")
+        if t.kind == "array":
+            return f"array<{t.branches[0].spark_type()}>"
+        if t.kind == "map":
+            return f"map<string,{t.branches[0].spark_type()}>"
+        if t.kind == "record":
+            return "struct<" + ",".join(f"{f.name}:{f.type.spark_type()}" for f in t.fields) + ">"
         return _SPARK_TYPES[t.kind]
 
     def describe(self) -> str:
@@ -399,6 +412,15 @@ def compile_schema(schema: RecordSchema) -> tuple[list[_Op], dict[str, _Slot | N
     return ops, slots
 
 
+def is_flat(schema: RecordSchema) -> bool:
+    """Whether column expressions can decode the schema's records."""
+    try:
+        compile_schema(schema)
+    except NotImplementedError:
+        return False
+    return True
+
+
 def _sql_long(x: int) -> str:
     """A bigint SQL literal for a 64-bit pattern."""
     v = _signed(x)
@@ -652,7 +674,10 @@ def decode_raw(
     A null value gives the error 'null_value'; a payload that ends early or is
     malformed gives 'payload'; an int beyond 32 bits gives 'int_range'.
     """
-    df, plan = decode_versions(df, value_col, {0: schema}, None, 1, prefix="_av_")
+    from logstrand.functions.nested import decode_nested
+
+    decode = decode_versions if is_flat(schema) else decode_nested
+    df, plan = decode(df, value_col, {0: schema}, None, 1, prefix="_av_")
     df = df.withColumn("_av_e", F.when(F.col(value_col).isNull(), F.lit("null_value")).otherwise(plan.error))
     err = F.col("_av_e")
     members = [plan.values[0][f.name].cast(f.type.spark_type()).alias(f.name) for f in schema.fields]

@@ -15,13 +15,18 @@ from logstrand.functions.avro import (
     RecordSchema,
     encode_record,
     decode_versions,
+    is_flat,
     seal,
 )
-from logstrand.functions.binary import byte_at, int_from_bytes, int_to_bytes
+from logstrand.functions.binary import byte_at, int_from_bytes
+from logstrand.functions.nested import decode_nested
 
 MAGIC = 0
 HEADER_BYTES = 5
 
+# Schemas that go into a decode plan unasked.
+FEW = 12
+
 # Reasons a framed value is rejected, in the order they are checked.
 REASON_MAGIC = "magic_byte"
 REASON_UNKNOWN_SCHEMA = "unknown_schema"
@@ -43,8 +48,17 @@ def encode_framed(schema_id: int, schema: RecordSchema, values: dict[str, Column
     return F.concat(F.lit(frame_header(schema_id)), encode_record(schema, values))
 
 
-def encode_framed_dynamic(schema_id: Column, payload: Column) -> Column:
-    return F.concat(F.lit(bytes([MAGIC])), int_to_bytes(schema_id), payload)
+def schemas_in_use(df: DataFrame, value_col: str, schemas: dict[int, RecordSchema]) -> dict[int, RecordSchema]:
+    """The schemas that the decode of ``df`` needs.
+
+    Every schema in a decode plan makes it larger, so with more than ``FEW`` of them, or one that
+    is not flat, the ids that the values name are looked up first. A stream keeps all schemas.
+    """
+    if df.isStreaming or (len(schemas) <= FEW and all(map(is_flat, schemas.values()))):
+        return schemas
+    ids = df.select(frame_schema_id(value_col).alias("id")).where(F.col("id").isin(list(schemas))).distinct()
+    named = {r.id for r in ids.collect()}
+    return {k: s for k, s in schemas.items() if k in named} or dict([*schemas.items()][:1])
 
 
 def aligned_fields(schemas: dict[int, RecordSchema]) -> list[tuple[str, str]]:
@@ -95,7 +109,8 @@ def decode_framed(
     v = F.col(value_col)
     df = df.withColumn(sid, frame_schema_id(v))
     sid_c = F.col(sid)
-    df, plan = decode_versions(df, value_col, schemas, sid, HEADER_BYTES + 1, prefix="_fr_")
+    decode = decode_versions if all(map(is_flat, schemas.values())) else decode_nested
+    df, plan = decode(df, value_col, schemas, sid, HEADER_BYTES + 1, prefix="_fr_")
     err = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(sid_c.isNull(), F.lit(REASON_MAGIC))

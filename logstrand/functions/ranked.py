@@ -9,9 +9,12 @@ count cannot make the walk longer than the value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logstrand.functions.avro import RecordSchema, decode_raw
 from logstrand.functions.binary import col_of, int_from_bytes, long_from_bytes
 
 REASON_TRUNCATED = "truncated"
@@ -78,3 +81,30 @@ def decode_long_list(value: Column | str) -> tuple[Column, Column]:
         F.transform(dec["items"], lambda e: long_from_bytes(e))
     )
     return items, err
+
+
+def encode_list(elements: Column | str) -> Column:
+    """Encode an array of binary elements: count, then each element's length and bytes."""
+    arr = col_of(elements)
+    parts = F.transform(arr, lambda x: F.concat(F.lpad(F.hex(F.octet_length(x)), 8, "0"), F.hex(x)))
+    return F.unhex(F.concat(F.lpad(F.hex(F.size(arr)), 8, "0"), F.array_join(parts, "")))
+
+
+def read_record_lists(
+    df: DataFrame,
+    key_cols: list[str],
+    schema: RecordSchema,
+    order: Callable[[Column], Column] = lambda items: F.sort_array(items, asc=False),
+    value_col: str = "value",
+) -> DataFrame:
+    """The ranked lists of raw Avro records in ``df``: ``key_cols`` and items in the reader's order.
+
+    ``order`` sorts the array of records, by default descending by their fields; the order of the
+    elements in the bytes does not matter. ``key_cols`` tell the lists apart. Lists that end early
+    or hold an element that does not decode are left out, as are null and zero-length values.
+    """
+    lists = df.select(*key_cols, decode_elements(value_col).alias("_list")).where("_list.ok")
+    rows = decode_raw(lists.select(*key_cols, F.explode_outer("_list.items").alias("_item")), "_item", schema)
+    bad = F.max(F.col("_item").isNotNull() & F.col("decode_error").isNotNull())
+    found = rows.groupBy(*key_cols).agg(F.collect_list("record").alias("items"), bad.alias("_bad"))
+    return found.where("not _bad").select(*key_cols, order(F.col("items")).alias("items"))

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrand.functions.binary import is_long_key, long_key
-from logstrand.functions.framing import decode_framed
+from logstrand.functions.framing import decode_framed, schemas_in_use
 from logstrand.sources import registry as reg
 from logstrand.session import new_run_dir
 from logstrand.sources.topics import ACCOUNT_CHANGES, read_records
+from logstrand.streaming.replay import DeadLetters
+from logstrand.streaming.sinks import write_batch_parquet
 
 # Fields of every account schema version, aligned by name.
 ACCOUNT_FIELDS = [("name", "string"), ("val2", "bigint"), ("segment", "string"), ("opened_ms", "bigint")]
@@ -25,7 +27,8 @@ TOMBSTONE = "null_value"
 
 def decode_accounts(changes: DataFrame, registry: dict[int, reg.RegisteredSchema]) -> DataFrame:
     """Add ``account`` (long key or null), ``schema_id``, ``record`` and ``decode_error``."""
-    d = decode_framed(changes, "value", reg.writer_schemas(registry), ACCOUNT_FIELDS)
+    writers = schemas_in_use(changes, "value", reg.writer_schemas(registry))
+    d = decode_framed(changes, "value", writers, ACCOUNT_FIELDS)
     return d.withColumn("account", long_key("key"))
 
 
@@ -71,3 +74,16 @@ def decoded_changes(spark: SparkSession, data_dir: str, registry=None) -> DataFr
         d.select("topic", "partition", "offset", "timestamp", "key", "value", "account", "schema_id", "record",
                  "decode_error")
     )
+
+
+def decode_waiting_changes(changes: DataFrame, registry: dict[int, reg.RegisteredSchema]) -> DataFrame:
+    """Changes with their schema id, record and ``decode_error``, which is null for tombstones too."""
+    d = decode_accounts(changes, registry).drop("account")
+    return d.withColumn("decode_error", F.when(is_bad(), F.col("decode_error")))
+
+
+def publish_changes(changes: DataFrame, registry: dict[int, reg.RegisteredSchema], letters: DeadLetters, batch_id: int = 0) -> None:
+    """Publish the changes that decode under ``registry`` to the topic of ``letters``; the others wait there."""
+    decoded = materialize(decode_waiting_changes(changes, registry))
+    write_batch_parquet(decoded.filter(is_decoded()).drop("decode_error"), letters.topic_dir, batch_id)
+    letters.add(decoded.filter(~is_decoded()).withColumnRenamed("decode_error", "reason"))

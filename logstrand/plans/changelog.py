@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logstrand.functions.binary import is_long_key, long_key, low32
+from logstrand.functions.binary import is_long_key, long_key, low32, utc_day
 from logstrand.operators import changelog as cl
 from logstrand.operators.ordering import with_previous
 from logstrand.plans import accounts as acc
@@ -147,6 +147,38 @@ def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.live_latest(good, ["key"], ["name", "val2", "segment", "offset", "timestamp"])
 
 
+def daily_segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts were live in each segment at the end of each day, and the sum of their val2.
+
+    A day that changes an account takes its earlier state out of the totals and puts the new one
+    in, so the totals of all days are running sums over the changes instead of a snapshot each.
+    """
+    changes = acc.keyed(acc.account_changes(spark, data_dir)).filter(~acc.is_bad())
+    state = F.struct(
+        "offset", "partition", F.col("value").isNotNull().alias("live"), "record.segment",
+        F.coalesce("record.val2", F.lit(0)).cast("decimal(20,0)").alias("val2"),
+    )
+    daily = acc.materialize(
+        changes.groupBy("account", utc_day("timestamp").alias("day")).agg(F.max(state).alias("last")), "daily-states"
+    )
+    earlier = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    moved = daily.withColumn("before", F.max("last").over(earlier)).filter("before is null or last > before")
+    both = F.array(
+        F.struct(F.col("last").alias("state"), F.lit(1).alias("sign")), F.struct(F.col("before").alias("state"), F.lit(-1).alias("sign"))
+    )
+    steps = moved.select("day", F.inline(both)).filter("state.live").groupBy("day", "state.segment").agg(
+        F.sum("sign").alias("accounts"), F.sum(F.when(F.col("sign") > 0, F.col("state.val2")).otherwise(-F.col("state.val2"))).alias("total")
+    )
+    by_day = Window.partitionBy("segment").orderBy("day")
+    totals = steps.select(
+        F.col("day").alias("since"), F.lead("day").over(by_day).alias("until"), "segment",
+        F.sum("accounts").over(by_day).alias("accounts"), F.sum("total").over(by_day).cast("decimal(38,0)").alias("total"),
+    )
+    # A segment's totals hold until they change again. Both sides have a few rows a day.
+    holds = (F.col("day") >= F.col("since")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    return daily.select("day").distinct().join(totals.filter("accounts > 0"), holds).select("day", "segment", "accounts", "total")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the queries here return.
 
 COMPACT_CHANGELOG_SQL = """

@@ -7,7 +7,9 @@ their raw bytes and a reason, without storing anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrand.functions import ranked as rl
@@ -21,7 +23,7 @@ from logstrand.functions.binary import (
     utf8_bytes,
     utf8_text,
 )
-from logstrand.functions.framing import encode_framed
+from logstrand.functions.framing import decode_framed, encode_framed, schemas_in_use
 from logstrand.functions.resolution import writer_can_feed
 from logstrand.operators import records as rec
 from logstrand.operators.ranking import top_k
@@ -180,11 +182,10 @@ def resolve_accounts(spark: SparkSession, data_dir: str, reader_id: int = READER
     """Account changes resolved to a declared reader schema; ``_bad`` holds why a change cannot be."""
     registry = reg.load(spark, data_dir)
     reader = reg.schema_for(registry, reader_id)
-    writers = reg.writer_schemas(registry)
     fields = [(f.name, f.type.spark_type()) for f in reader.fields]
-    from logstrand.functions.framing import decode_framed
-
-    d = decode_framed(read_records(spark, data_dir, ACCOUNT_CHANGES), "value", writers, fields)
+    changes = read_records(spark, data_dir, ACCOUNT_CHANGES)
+    writers = schemas_in_use(changes, "value", reg.writer_schemas(registry))
+    d = decode_framed(changes, "value", writers, fields)
     d = d.filter(F.col("value").isNotNull())
     sid = F.col("schema_id")
     feeding = [k for k, w in writers.items() if writer_can_feed(w, reader)]
@@ -247,13 +248,18 @@ def typed_topic_publish(spark: SparkSession, data_dir: str, schema_id: int = REA
 # ---------------------------------------------------------------- windowed keys
 
 
-def windowed_rows(df: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
-    """Decode windowed keys and 8-byte count values; ``_bad`` marks malformed rows."""
+def windowed_rows(
+    df: DataFrame, window_ms: int = HOUR_MS, read_key: Callable[[Column], Column] = utf8_text
+) -> DataFrame:
+    """Decode windowed keys and 8-byte count values; ``_bad`` marks malformed rows.
+
+    ``read_key`` turns the bytes before the window start into the key.
+    """
     bad = F.coalesce(wk.window_key_error("key"), wk.count_value_error("value"))
     start = wk.window_start("key")
     return df.withColumn("_bad", bad).withColumns(
         {
-            "wkey": F.when(F.col("_bad").isNull(), wk.window_key_text("key")),
+            "wkey": F.when(F.col("_bad").isNull(), read_key(wk.window_key_bytes("key"))),
             "window_start": F.when(F.col("_bad").isNull(), start),
             "count": F.when(F.col("_bad").isNull() & F.col("value").isNotNull(), long_key("value")),
         }

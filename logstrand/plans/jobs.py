@@ -355,24 +355,25 @@ def read_from_group(records: DataFrame, commits: DataFrame, group_id: str, topic
 def consume_group(
     spark: SparkSession, records: DataFrame, commits: DataFrame, group_id: str, topic: str, state_dir: str
 ) -> DataFrame:
-    """Records a group reads on this run, after storing its new positions in ``state_dir``."""
+    """Records a group reads on this run, written to a table before its new positions are stored in ``state_dir``."""
     read, store_positions = open_group(spark, records, commits, group_id, topic, state_dir)
+    rows = acc.materialize(read, "group-read")
     store_positions()
-    return read
+    return rows
 
 
 def open_group(
     spark: SparkSession, records: DataFrame, commits: DataFrame, group_id: str, topic: str, state_dir: str
 ) -> tuple[DataFrame, Callable[[], None]]:
-    """The records a group reads on this run, and a function that stores its new positions.
+    """The distinct records a group reads on this run, and a function that stores its new positions.
 
-    Records start at the stored (or else committed) positions; a partition without one starts at
+    ``records`` may hold landing copies, so only what is read is deduplicated. Records start at the stored (or else committed) positions; a partition without one starts at
     its end. A job calls the function after writing its output, so a run that fails in
     between is repeated and loses nothing.
     """
     store = cm.PositionStore(spark, state_dir)
     positions = store.current(commits, group_id, topic)
-    read = cm.records_from_positions(records, positions)
+    read = distinct_records(cm.records_from_positions(records, positions))
     return read, lambda: store.advance(positions, records, group_id)
 
 
@@ -384,7 +385,7 @@ def group_dir(spark: SparkSession, data_dir: str, group_id: str, topic: str) ->
 
 def export_text_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """JDBC rows from the group's committed position as text lines: the value followed by '1'."""
-    recs = read_records(spark, data_dir, TEXT_RECORDS, topic=JDBC_ROWS_TOPIC)
+    recs = read_topic(spark, data_dir, TEXT_RECORDS).filter(F.col("topic") == JDBC_ROWS_TOPIC)
     run = new_run_dir(spark, "export-text")
     state = group_dir(spark, data_dir, JDBC_GROUP, JDBC_ROWS_TOPIC)
     read, store_positions = open_group(
@@ -405,7 +406,7 @@ def triple_line(record) -> F.Column:
 
 def export_triple_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw Avro triple topic from the group's position as 'str1= a, str2= b, int1=n' lines."""
-    recs = read_records(spark, data_dir, TRIPLE_RECORDS)
+    recs = read_topic(spark, data_dir, TRIPLE_RECORDS)
     state = group_dir(spark, data_dir, TRIPLES_GROUP, "ops.triples")
     read, store_positions = open_group(
         spark, recs, cm.commits_table(spark, data_dir), TRIPLES_GROUP, "ops.triples", state
@@ -445,7 +446,7 @@ def export_triple_lines(spark: SparkSession, data_dir: str, read: DataFrame) ->
 
 def subscription_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account topic read under a group: each partition from its committed position; new positions stored."""
-    recs = read_records(spark, data_dir, ACCOUNT_CHANGES)
+    recs = read_topic(spark, data_dir, ACCOUNT_CHANGES)
     state = group_dir(spark, data_dir, AUDIT_GROUP, ACCOUNTS_TOPIC)
     read = consume_group(spark, recs, cm.commits_table(spark, data_dir), AUDIT_GROUP, ACCOUNTS_TOPIC, state)
     return read.select(*ENVELOPE_COLUMNS)
@@ -476,12 +477,12 @@ def changelog_write_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_from_timestamp(spark: SparkSession, data_dir: str, at: dt.datetime = SEEK_TIME) -> DataFrame:
     """Each partition from its first record stamped at or after ``at``, later records all kept."""
-    recs = read_records(spark, data_dir, ACCOUNT_CHANGES)
+    recs = read_topic(spark, data_dir, ACCOUNT_CHANGES)
     starts = recs.filter(F.col("timestamp") >= F.lit(at)).groupBy("topic", "partition").agg(
         F.min("offset").alias("_start")
     )
     out = recs.join(starts, ["topic", "partition"]).filter(F.col("offset") >= F.col("_start"))
-    return out.select("partition", "offset", "key", "value", "timestamp")
+    return distinct_records(out).select("partition", "offset", "key", "value", "timestamp")
 
 
 def replay_from_offsets(spark: SparkSession, data_dir: str, start: int = REPLAY_START, end: int = REPLAY_END) -> DataFrame:

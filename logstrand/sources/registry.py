@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrand.functions.avro import RecordSchema, compile_schema, parse_schema
+from logstrand.functions.avro import RecordSchema, parse_schema
 from logstrand.sources.topics import SCHEMA_REGISTRY, read_table
 
 # Registry subjects and ids used by the account jobs.
@@ -50,13 +50,11 @@ def load_registry(registry: DataFrame) -> dict[int, RegisteredSchema]:
 
 
 def decodable_schema(text: str) -> RecordSchema | None:
-    """The parsed record schema, or None if it is no record or uses types that the decoder lacks."""
+    """The parsed record schema, or None if it is no record or holds itself."""
     try:
-        schema = parse_schema(text)
-        compile_schema(schema)
-    except (NotImplementedError, ValueError):
+        return parse_schema(text)
+    except ValueError:
         return None
-    return schema
 
 
 def writer_schemas(registry: dict[int, RegisteredSchema]) -> dict[int, RecordSchema]:

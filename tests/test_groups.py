@@ -39,3 +39,18 @@ def test_group_resumes_and_a_rerun_reads_nothing_new(spark, tmp_path):
     got = sorted((r.partition, r.offset) for r in jobs.consume_group(spark, more, commits, "g", TOPIC, state).collect())
     # Partition 2 was at its end on the first run, so its new record is read now.
     assert got == [(0, 11), (2, 3)]
+
+
+def test_a_later_reset_decides_over_the_stored_position(spark, tmp_path):
+    state, recs = str(tmp_path / "positions"), records(spark, {0: [1, 2, 3], 1: [1, 2]})
+    row = lambda partition, offset, at: ("g", TOPIC, partition, offset, ts(at), None)
+
+    def read(*commits):
+        found = jobs.consume_group(spark, recs, spark.createDataFrame([*commits], COMMITS_DDL), "g", TOPIC, state)
+        return sorted((r.partition, r.offset) for r in found.collect())
+
+    assert read(row(0, 2, 1)) == [(0, 2), (0, 3)]
+    assert read(row(0, 2, 1)) == []
+    assert read(row(0, 2, 1), row(0, 1, 2)) == [(0, 1), (0, 2), (0, 3)]
+    assert read(row(0, 2, 1), row(0, 1, 2)) == []
+    assert read(row(0, 2, 1), row(0, 1, 2), row(1, 2, 1)) == [(1, 2)]
