@@ -84,17 +84,24 @@ def _coded(words: np.ndarray, at: np.ndarray, digits: int) -> tuple[np.ndarray,
 
 
 def forward(weights: list[np.ndarray], codes: np.ndarray, around: np.ndarray):
-    """The hidden states, and for each digit its class, its inputs and all log-probabilities."""
+    """The hidden states, and for each digit its class, its inputs and all log-probabilities.
+
+    Log-probabilities have a row for each class, which numpy adds up much faster than columns.
+    """
     places, bias, known, out, out_bias = weights
-    hidden = np.tanh(sum(places[j][around[:, j]] for j in range(len(PLACES))) + bias)
+    hidden = places[0].take(around[:, 0], axis=0)
+    for j in range(1, len(PLACES)):
+        hidden += places[j].take(around[:, j], axis=0)
+    hidden = np.tanh(hidden + bias)
     steps = []
     for k in range(len(out)):
         rest = DIGIT ** (len(out) - 1 - k)
         digit, seen = codes // rest % DIGIT, _first_known(k) + codes // (rest * DIGIT) if k else None
-        inputs = hidden if seen is None else hidden + known[seen]
-        logits = inputs @ out[k] + out_bias[k]
-        logits -= logits.max(1, keepdims=True)
-        steps.append((digit, seen, inputs, logits - np.log(np.exp(logits).sum(1, keepdims=True))))
+        inputs = hidden if seen is None else hidden + known.take(seen, axis=0)
+        logits = out[k].T @ inputs.T + out_bias[k][:, None]
+        logits -= logits.max(0)
+        logits -= np.log(np.exp(logits).sum(0))
+        steps.append((digit, seen, inputs, logits))
     return hidden, steps
 
 
@@ -103,37 +110,46 @@ def log_probabilities(weights: list[np.ndarray], codes: np.ndarray, around: np.n
     found = np.empty(len(codes))
     for a in range(0, len(codes), BATCH):
         _, steps = forward(weights, codes[a : a + BATCH], around[a : a + BATCH])
-        found[a : a + BATCH] = sum(logs[np.arange(len(logs)), digit] for digit, _, _, logs in steps)
+        found[a : a + BATCH] = sum(logs[digit, np.arange(logs.shape[1])] for digit, _, _, logs in steps)
     return found
 
 
+def row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` in order, and the sum of the values of each; the values repeat as often as needed."""
+    order = np.argsort(rows)
+    ordered = rows[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.add.reduceat(values.take(order % len(values), axis=0), starts, axis=0)
+
+
 def learn(weights: list[np.ndarray], squares: list[np.ndarray], codes: np.ndarray, around: np.ndarray) -> None:
-    """One step of AdaGrad on a batch, in place."""
+    """One step of AdaGrad on a batch, in place. Of the embeddings, only those in use are touched."""
     hidden, steps = forward(weights, codes, around)
-    slopes = [None if i == 2 else np.zeros_like(w) for i, w in enumerate(weights)]
-    back = np.zeros_like(hidden)
-    known = []
+    out = weights[3]
+    back, known = np.zeros_like(hidden), []
+    slopes, biases = np.empty_like(out), np.empty_like(weights[4])
     for k, (digit, seen, inputs, logs) in enumerate(steps):
         error = np.exp(logs)
-        error[np.arange(len(error)), digit] -= 1
-        slopes[3][k], slopes[4][k] = inputs.T @ error, error.sum(0)
-        into = error @ weights[3][k].T
+        error[digit, np.arange(error.shape[1])] -= 1
+        slopes[k], biases[k] = (error @ inputs).T, error.sum(1)
+        into = error.T @ out[k].T
         back += into
         if seen is not None:
             known.append((seen, into))
     back *= 1 - hidden * hidden
-    slopes[1][:] = back.sum(0)
-    for j in range(len(PLACES)):
-        np.add.at(slopes[0][j], around[:, j], back)
-    # Long codes have many embeddings of known digits, so only those of the batch are touched.
-    rows, where = np.unique(np.concatenate([seen for seen, _ in known]), return_inverse=True)
-    slope = np.zeros((len(rows), WIDTH), np.float32)
-    np.add.at(slope, where, np.concatenate([into for _, into in known]))
-    squares[2][rows] += slope * slope
-    weights[2][rows] -= RATE * slope / (np.sqrt(squares[2][rows]) + 1e-6)
-    for i in (0, 1, 3, 4):
-        squares[i] += slopes[i] * slopes[i]
-        weights[i] -= RATE * slopes[i] / (np.sqrt(squares[i]) + 1e-6)
+    # The four windows' embeddings are rows of one table here.
+    spots = (around + np.arange(len(PLACES)) * (CODES + 1)).T.ravel()
+    flat = [w[0].reshape(-1, WIDTH) for w in (weights, squares)]
+    _step(*flat, *row_sums(spots, back))
+    _step(weights[2], squares[2], *row_sums(*map(np.concatenate, zip(*known, strict=True))))
+    for i, slope in ((1, back.sum(0)), (3, slopes), (4, biases)):
+        _step(weights[i], squares[i], slice(None), slope)
+
+
+def _step(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, slope: np.ndarray) -> None:
+    total = squares[rows] + slope * slope
+    squares[rows] = total
+    weights[rows] -= RATE * slope / (np.sqrt(total) + 1e-6)
 
 
 def train(docs: DataFrame, text_col: str = "text", digits: int = DIGITS) -> list[np.ndarray]:
