@@ -2,12 +2,13 @@
 
 A phrase that occurs ``support`` times in all texts occurs at least support / shards times in one
 of the shards. So every shard is mined completely at that lower support, the union of what is
-frequent somewhere holds all phrases that can be frequent at all, and a last pass counts these
-candidates exactly. A shard is mined by many tasks at once: pairs of words first, then longer
-phrases made of frequent pairs.
+frequent somewhere holds all phrases that can be frequent at all, and these candidates are
+counted exactly over all shards. A shard is mined by many tasks at once: pairs of words first,
+then longer phrases made of frequent pairs. A last pass counts single words and spells out the
+frequent phrases by their words.
 
-Tasks learn the candidates from a bitmap of fixed size. A phrase that only shares its bit with a
-candidate is counted too, which costs a row and changes no result.
+Tasks learn the frequent phrases from a bitmap of fixed size. A phrase that only shares its bit
+with one is counted too, which costs a row and changes no result.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from logstrand.llm.hashing import U64, mixed, slices, window_hashes, windows_ins
 from logstrand.llm.tables import stored
 from logstrand.operators.ranking import top_k
 
-MAX_WORDS, SUPPORT, SHARDS, TOP = 4, 30, 8, 2000
+MAX_WORDS, SUPPORT, SHARDS, TOP = 4, 30, 2, 2000
 #: A phrase is part of a longer one that makes up this percentage of its occurrences.
 PART = 80
 #: Phrases do not go on over these characters; line breaks are among them.
@@ -85,10 +86,11 @@ def bitmap(keys: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def frequent_in_a_shard(texts: DataFrame, found, support: int, shards: int) -> np.ndarray:
-    """A bitmap of the phrases that reach their share of ``support`` in some shard.
+def frequent_phrases(texts: DataFrame, found, support: int, shards: int) -> np.ndarray:
+    """A bitmap of the phrases that reach ``support``, after they reached their share of it in some shard.
 
-    ``found`` gives the hashes of a slice's phrases. The shards are sets of tasks.
+    ``found`` gives the hashes of a slice's phrases. The shards are sets of tasks. One shuffle brings
+    a phrase's counts in all shards together, so candidates are counted without another pass.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +101,11 @@ def frequent_in_a_shard(texts: DataFrame, found, support: int, shards: int) -> n
                 columns = [np.full(len(keys), shard, np.int32), keys, n.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "h", "n"])
 
-    local = texts.mapInArrow(count, "shard int, h long, n int").groupBy("shard", "h").agg(F.sum("n").alias("n"))
-    return bitmap(local.where(F.col("n") >= -(-support // shards)))
+    own = [F.sum(F.when(F.col("shard") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(shards)]
+    local = texts.mapInArrow(count, "shard int, h long, n int").groupBy("h").agg(*own)
+    counts = F.array(*[f"n{i}" for i in range(shards)])
+    candidates = local.where(F.array_max(counts) >= -(-support // shards))
+    return bitmap(candidates.where(F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n) >= support))
 
 
 def phrase_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
@@ -191,9 +196,9 @@ def collocations(
     """
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     texts = docs.select(F.col(text_col).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("tag"))
-    pairs = frequent_in_a_shard(texts, lambda words: words.phrases(2)[1], support, shards)
+    pairs = frequent_phrases(texts, lambda words: words.phrases(2)[1], support, shards)
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
-    longer = frequent_in_a_shard(texts, lambda words: np.concatenate([*words.longer(shared.value)]), support, shards)
+    longer = frequent_phrases(texts, lambda words: np.concatenate([*words.longer(shared.value)]), support, shards)
     known = stored(phrase_counts(texts, pairs | longer).where(F.col("n") >= support), "phrase-counts")
     scored = stored(scored_phrases(known, part), "scored-phrases")
 
