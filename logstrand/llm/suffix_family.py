@@ -15,7 +15,7 @@ windows compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -35,6 +35,13 @@ BATCHES = 4
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 _POSITION = U64(0xFFFFFFFF)
+#: Prefixes are compared by 48 bits, which store smaller; a chance match only costs a closer look.
+PREFIX_SHIFT = 16
+
+
+@cache
+def _powers(base: int, bits: int) -> np.ndarray:
+    return powers(base, 1 << bits)
 
 
 class Runs:
@@ -48,8 +55,8 @@ class Runs:
         n = len(data)
         self.length = length
         self.sums = np.zeros(n + 1, U64)
-        np.cumsum(EXACT[data] * powers(BASE, n), out=self.sums[1:])
-        self.scale = powers(INVERSE, n)
+        np.cumsum(EXACT[data] * _powers(BASE, n.bit_length())[:n], out=self.sums[1:])
+        self.scale = _powers(INVERSE, n.bit_length())
         near = min(NEAR, length - GRAM + 1)
         grams = mixed((self.sums[GRAM:] - self.sums[:-GRAM]) * self.scale[: n - GRAM + 1])
         least = (grams & ~_POSITION) | np.arange(len(grams), dtype=U64)
@@ -62,7 +69,7 @@ class Runs:
         self.first = np.flatnonzero(np.diff(anchors, prepend=-1))
         self.last = np.append(self.first[1:], len(anchors)) - 1
         anchors = anchors[self.first]
-        self.prefix = self.fingerprints(anchors, anchors + length - near + 1)
+        self.prefix = self.fingerprints(anchors, anchors + length - near + 1) >> PREFIX_SHIFT
         self.whole = self.fingerprints(self.first, self.last + length)
 
     def fingerprints(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -115,11 +122,12 @@ class SuffixFamily:
         if self.levels:
             found = found.union(own.join(self.suffixes(), "prefix", "left_semi").select("prefix"))
         self.matches.append(stored(found.distinct(), "suffix-matches"))
-        size = 1
+        size, parts = 1, [new]
         while self.levels and self.levels[-1][0] == size:
-            parts = [new, self.levels.pop()[1]]
-            new = _sorted(parts[0].union(parts[1]))
+            parts.append(self.levels.pop()[1])
             size *= 2
+        if size > 1:
+            new = _sorted(reduce(DataFrame.union, parts))
             for part in parts:
                 discard(part)
         self.levels.append((size, new))
@@ -136,6 +144,12 @@ class SuffixFamily:
         ways = alike.groupBy("prefix").agg((F.min("whole") < F.max("whole")).alias("edge"))
         return alike.join(ways, "prefix")
 
+    def discard(self) -> None:
+        """Remove the files of all arrays and matches."""
+        for table in [*[level for _, level in self.levels], *self.matches]:
+            discard(table)
+        self.levels, self.matches = [], []
+
 
 def _edge_windows(length: int):
     """The windows of the runs in ``shown``. Those of repeated runs count twice, as they are known to recur."""
@@ -221,7 +235,8 @@ def strip_repeated_strings(
 
     is_repeated = F.col("n") > 1
     is_shown = ~is_repeated | (F.col("edge") & (F.col("holder") == F.col("doc_id")))
-    hits = suffixes.select("doc_id", "prefix", "whole").join(family.repeats(), ["prefix", "whole"])
+    # Equal runs have equal prefixes, so the run alone tells.
+    hits = suffixes.select("doc_id", "whole").join(family.repeats(), "whole")
     hits = hits.groupBy("doc_id").agg(
         F.collect_set(F.when(is_repeated, F.col("whole"))).alias("repeated"),
         F.collect_set(F.when(is_shown, F.col("whole"))).alias("shown"),
@@ -229,6 +244,8 @@ def strip_repeated_strings(
     lists = "repeated array<long>, shown array<long>"
     first = texts.join(hits, "doc_id", "left").select("doc_id", "text", "repeated", "shown")
     first = stored(first.mapInArrow(_stripped(length, final=False), f"{RESULT}, text string, {lists}"), "stripped-texts")
+    discard(suffixes)
+    family.discard()
 
     edges = first.where("text is not null").select("doc_id", "text", "repeated", "shown")
     windows = edges.mapInArrow(_edge_windows(length), "doc_id long, w long, n long, open boolean")
