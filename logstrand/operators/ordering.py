@@ -89,26 +89,31 @@ def number_rows(
     out_col: str = "seq",
     start: int | Column = 1,
     width: int = NUMBERING_WIDTH,
+    group_cols: list[str] | None = None,
 ) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ``order_cols`` order, with no gap or repeat.
 
     The first order column must be a non-negative offset. Each range of ``width`` offsets is
     numbered by a window of its own and shifted by the count of rows before it, so a task
     sees at most ``width`` rows of each topic partition, however the offsets are spread.
+    With ``group_cols``, which must not be null, every group is numbered from ``start``.
     """
+    groups = group_cols or []
 
     def before(n: str, w: WindowSpec) -> Column:
         return F.coalesce(F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     d = df.withColumn(_B, _bucket(order_cols[0], width))
-    counts = d.groupBy(_B).agg(F.count(F.lit(1)).alias("_nb_n")).withColumn("_nb_span", _bucket(_B, SPAN))
-    within = counts.withColumn("_nb_within", before("_nb_n", Window.partitionBy("_nb_span").orderBy(_B)))
-    spans = counts.groupBy("_nb_span").agg(F.sum("_nb_n").alias("_nb_total"))
-    spans = spans.select("_nb_span", before("_nb_total", Window.orderBy("_nb_span")).alias("_nb_earlier"))
-    prefix = within.join(spans, "_nb_span").select(_B, (F.col("_nb_within") + F.col("_nb_earlier")).alias("_nb_before"))
-    w = Window.partitionBy(_B).orderBy(*[F.col(c) for c in order_cols])
+    counts = d.groupBy(*groups, _B).agg(F.count(F.lit(1)).alias("_nb_n")).withColumn("_nb_span", _bucket(_B, SPAN))
+    within = counts.withColumn("_nb_within", before("_nb_n", Window.partitionBy(*groups, "_nb_span").orderBy(_B)))
+    spans = counts.groupBy(*groups, "_nb_span").agg(F.sum("_nb_n").alias("_nb_total"))
+    earlier = before("_nb_total", Window.partitionBy(*groups).orderBy("_nb_span"))
+    spans = spans.select(*groups, "_nb_span", earlier.alias("_nb_earlier"))
+    prefix = within.join(spans, [*groups, "_nb_span"])
+    prefix = prefix.select(*groups, _B, (F.col("_nb_within") + F.col("_nb_earlier")).alias("_nb_before"))
+    w = Window.partitionBy(*groups, _B).orderBy(*[F.col(c) for c in order_cols])
     base = start if isinstance(start, Column) else F.lit(start)
-    out = d.join(prefix, on=_B).withColumn(
+    out = d.join(prefix, on=[*groups, _B]).withColumn(
         out_col, (base.cast("bigint") + F.col("_nb_before") + F.row_number().over(w) - 1).cast("bigint")
     )
     return out.drop(_B, "_nb_before")
