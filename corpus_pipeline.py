@@ -21,9 +21,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and one row of it.
+
+    Rows without an id stay.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or(F.expr("doc_id = component_id")).alias("stays"))
+    # Only rows of repeated ids are compared, so all other texts stay out of the shuffle.
+    apart = stored(ids.where("n > 1 or not stays").select("doc_id", "stays"), "corpus-copies")
+    once = docs.join(apart.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(apart.where("stays").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return once.unionByName(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: Score of places that no piece has reached yet.
 UNREACHED = -1e300
-#: Words whose pieces a worker remembers.
-REMEMBERED = 1 << 17
+#: Parts of a text whose pieces a worker remembers, and the most characters of such a part.
+REMEMBERED, LONGEST = 1 << 17, 48
 
 
 class PieceCoder:
@@ -62,7 +62,7 @@ class PieceCoder:
         self.letters = np.frombuffer(b"".join(self.texts), np.uint8)
         # No piece goes on from a word into the next space, so words can be encoded one by one.
         self.parts = re.compile(".+" if inner else " +[^ ]*|[^ ]+", re.DOTALL)
-        self.encode_part = lru_cache(REMEMBERED)(self._best_pieces)
+        self._remembered = lru_cache(REMEMBERED)(self._best_pieces)
 
     def _best_pieces(self, part: str) -> bytes:
         """The pieces of highest total score, as 4-byte ids; where scores tie, the first one reported."""
@@ -101,7 +101,8 @@ class PieceCoder:
     def encode(self, text: str) -> np.ndarray:
         """The piece ids of a text, which is taken to begin with a space."""
         parts = self.parts.findall(" " + text) if text else []
-        return np.frombuffer(b"".join(map(self.encode_part, parts)), np.int32)
+        found = [self._remembered(p) if len(p) <= LONGEST else self._best_pieces(p) for p in parts]
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding put before it."""
