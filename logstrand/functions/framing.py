@@ -48,13 +48,15 @@ def encode_framed(schema_id: int, schema: RecordSchema, values: dict[str, Column
     return F.concat(F.lit(frame_header(schema_id)), encode_record(schema, values))
 
 
-def schemas_in_use(df: DataFrame, value_col: str, schemas: dict[int, RecordSchema]) -> dict[int, RecordSchema]:
+def schemas_in_use(
+    df: DataFrame, value_col: str, schemas: dict[int, RecordSchema], few: int = FEW
+) -> dict[int, RecordSchema]:
     """The schemas that the decode of ``df`` needs.
 
-    Every schema in a decode plan makes it larger, so with more than ``FEW`` of them, or one that
+    Every schema in a decode plan makes it larger, so with more than ``few`` of them, or one that
     is not flat, the ids that the values name are looked up first. A stream keeps all schemas.
     """
-    if df.isStreaming or (len(schemas) <= FEW and all(map(is_flat, schemas.values()))):
+    if df.isStreaming or (len(schemas) <= few and all(map(is_flat, schemas.values()))):
         return schemas
     ids = df.select(frame_schema_id(value_col).alias("id")).where(F.col("id").isin(list(schemas))).distinct()
     named = {r.id for r in ids.collect()}

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrand.functions.avro import AvroType, RecordSchema, is_flat
+from logstrand.functions.avro import AvroType, RecordSchema, is_flat, seal
 from logstrand.functions.binary import col_of, latin1, long_key, long_to_bytes, utf8_text
 from logstrand.functions.framing import decode_framed, encode_framed, schemas_in_use
 from logstrand.plans.accounts import materialize
@@ -68,14 +68,18 @@ def _named_schemas(schemas: dict[int, RecordSchema]) -> dict[int, RecordSchema]:
 
 def renamed_accounts(records: DataFrame, schemas: dict[int, RecordSchema], secret: str) -> DataFrame:
     """``records`` with ``new_value``: the framed account with its name replaced, null if it does not decode."""
-    schemas = _named_schemas(schemas_in_use(records, "value", schemas))
-    rows = decode_framed(records, "value", schemas)
-    new = F.lit(None).cast("binary")
+    # Each schema is encoded by an expression of its own, so only those in use go into the plan.
+    schemas = schemas_in_use(records, "value", _named_schemas(schemas), few=0)
+    # Encoding refers to a value many times, so the digest is a column of its own and computed once.
+    rows = seal(decode_framed(records, "value", schemas), {"new_name": name_pseudonym("record.name", secret)}, [])
+    rows = rows.withColumn("new_value", F.lit(None).cast("binary"))
+    # One step per schema keeps each piece of generated code small enough to compile.
     for i, schema in schemas.items():
         fields = {f: F.col(f"record.{f}") for f in schema.field_names}
-        fields["name"] = name_pseudonym("record.name", secret)
-        new = F.when(F.col("schema_id") == i, encode_framed(i, schema, fields)).otherwise(new)
-    return rows.withColumn("new_value", F.when(F.col("decode_error").isNull(), new)).drop("schema_id", "record", "decode_error")
+        fields["name"] = F.col("new_name")
+        own = (F.col("schema_id") == i) & F.col("decode_error").isNull()
+        rows = seal(rows, {"new_value": F.when(own, encode_framed(i, schema, fields)).otherwise(F.col("new_value"))}, [])
+    return rows.drop("schema_id", "record", "decode_error", "new_name")
 
 
 def renamed_rows(records: DataFrame, secret: str) -> DataFrame:
