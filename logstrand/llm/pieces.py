@@ -19,15 +19,18 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
+from logstrand.llm.hashing import slices
+
 SPACE = "▁"
 #: Score of places that no piece has reached yet.
 UNREACHED = -1e300
 #: Parts of a text whose pieces a worker remembers, and the most characters of such a part.
 REMEMBERED, LONGEST = 1 << 17, 48
+#: Bytes of text that are coded at a time, unless one text is longer.
+CODED = 1 << 20
 
 
 class PieceCoder:
@@ -163,14 +166,30 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
-    """The pieces of every document and whether they decode to the very same text."""
-    coded = decode_pieces(encode_texts(docs.select("doc_id", "text"), model), model)
-    return coded.select(
-        "doc_id",
-        F.size("pieces").cast("long").alias("n_pieces"),
-        "pieces",
-        F.col("text").eqNullSafe(F.col("decoded")).alias("restored"),
-    )
+    """The pieces of every document and whether they decode to the very same text.
+
+    Both ways run in one pass, so each task needs one worker and the pieces do not travel between two.
+    A null text has null for its pieces and their number, and counts as restored.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(shared.value)
+        for batch in batches:
+            for part in slices(batch, "text", CODED):
+                texts = part["text"].to_pylist()
+                ids = [None if t is None else coder.encode(t) for t in texts]
+                same = [t is None or coder.decode(i) == t for t, i in zip(texts, ids, strict=True)]
+                columns = {
+                    "doc_id": part["doc_id"],
+                    "n_pieces": pa.array([None if i is None else len(i) for i in ids], pa.int64()),
+                    "pieces": pa.array(ids, pa.list_(pa.int32())),
+                    "restored": pa.array(same, pa.bool_()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {kind}, n_pieces long, pieces array<int>, restored boolean")
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
