@@ -476,12 +476,15 @@ def changelog_write_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_from_timestamp(spark: SparkSession, data_dir: str, at: dt.datetime = SEEK_TIME) -> DataFrame:
-    """Each partition from its first record stamped at or after ``at``, later records all kept."""
+    """Each partition from its first record stamped at or after ``at``, later records all kept.
+
+    The records are dealt by their identity before copies are dropped, so no task holds a whole partition.
+    """
     recs = read_topic(spark, data_dir, ACCOUNT_CHANGES)
     starts = recs.filter(F.col("timestamp") >= F.lit(at)).groupBy("topic", "partition").agg(
-        F.min("offset").alias("_start")
+        F.min("offset").alias("position")
     )
-    out = recs.join(starts, ["topic", "partition"]).filter(F.col("offset") >= F.col("_start"))
+    out = cm.records_from_positions(recs, starts).repartition(*RECORD_ID)
     return distinct_records(out).select("partition", "offset", "key", "value", "timestamp")
 
 

@@ -34,11 +34,12 @@ def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFram
     """Records at or above their partition's position; partitions without a position give nothing.
 
     ``positions`` has one row per (topic, partition) and is joined by those
-    keys; a group's positions are bounded by the topic's partition count.
+    keys; positions are bounded by the topic's partition count, so they go to
+    the records. Dealt by these keys, each topic partition would be one task.
     """
     p = positions.select("topic", "partition", "position")
     return (
-        records.join(p, on=["topic", "partition"], how="inner")
+        records.join(F.broadcast(p), on=["topic", "partition"], how="inner")
         .filter(F.col("offset") >= F.col("position"))
         .drop("position")
     )
