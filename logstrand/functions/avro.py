@@ -472,6 +472,9 @@ class DecodePlan:
     values: dict[int, dict[str, Column]]  # schema key -> field -> value column
     error: Column
     temp_columns: list[str]
+    # With ``cursors``: schema key -> field -> where its bytes begin and where the next byte after them is.
+    spans: dict[int, dict[str, tuple[Column, Column]]] = field(default_factory=dict)
+    end: Column | None = None  # the byte after the record; null if it does not decode
 
 
 def decode_versions(
@@ -481,6 +484,7 @@ def decode_versions(
     version: str | None,
     start: int,
     prefix: str = "_rd_",
+    cursors: bool = False,
 ) -> tuple[DataFrame, DecodePlan]:
     """Decode column ``payload`` from byte ``start`` under the schema that column ``version`` selects.
 
@@ -490,7 +494,8 @@ def decode_versions(
     State per row is a cursor (1-based byte position, null once a read
     fails), the first error, and whether a union index skips the next op.
     Rows whose version is unknown read nothing. With a single schema pass
-    ``version=None``. Bytes after the record are ignored.
+    ``version=None``. Bytes after the record are ignored. With ``cursors``
+    the plan also tells where the bytes of each field are.
 
     The walk is generated as SQL expressions, one ``selectExpr`` per step:
     each column may refer to those defined before it (lateral aliases), and
@@ -614,8 +619,10 @@ def decode_versions(
         # live and Spark can generate each projection as its own method.
         df = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in defs])
         keep = {n("cur", i + 1), n("err", i + 1), n("skip", i + 1), n("v"), n("s"), n("d")}
+        if cursors:
+            keep.add(n("cur"))
         scratch = [name for name, _ in defs if name not in keep]
-        scratch += [x for x in (n("cur"), n("err"), n("skip")) if x in df.columns]
+        scratch += [x for x in (n("cur"), n("err"), n("skip")) if x in df.columns and x not in keep]
         df = df.drop(*scratch)
         temps.extend(name for name, _ in defs if name in keep)
         defs.clear()
@@ -647,6 +654,10 @@ def decode_versions(
                 fields[name] = scol
         values[key] = fields
     plan = DecodePlan(values, F.col(err.strip("`")), temps)
+    if cursors:
+        at = lambda i: F.col(f"{prefix}cur{i}")
+        plan.spans = {k: {f: (at(s.op), at(s.op + 1)) for f, s in slots.items() if s} for k, (_, slots) in compiled.items()}
+        plan.end = at(depth)
     return df, plan
 
 

@@ -8,6 +8,8 @@ versions on field names into one struct.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,30 @@ def schemas_in_use(
     return {k: s for k, s in schemas.items() if k in named} or dict([*schemas.items()][:1])
 
 
+def replace_field(
+    df: DataFrame,
+    value_col: str,
+    schemas: dict[int, RecordSchema],
+    name: str,
+    encoded: Callable[[Column], Column],
+    out_col: str,
+) -> DataFrame:
+    """Add ``out_col``: the framed value with field ``name`` replaced; null if it does not decode.
+
+    ``encoded`` turns the field's value into the Avro encoding of the new one. Nulls and all other
+    bytes of the record stay as they are, so nothing else is encoded anew. Later bytes are dropped.
+    """
+    sid, v = F.col("_fr_sid"), F.col(value_col)
+    df = df.withColumn("_fr_sid", frame_schema_id(v))
+    df, plan = decode_versions(df, value_col, schemas, "_fr_sid", HEADER_BYTES + 1, prefix="_fr_", cursors=True)
+    found = [(k, plan.values[k][name], *spans[name]) for k, spans in plan.spans.items() if name in spans]
+    old, first, after = (F.coalesce(F.lit(None), *[F.when(sid == f[0], f[i]) for f in found]) for i in (1, 2, 3))
+    part = lambda start, end: F.substring(v, start.cast("int"), (end - start).cast("int"))
+    one = F.lit(1)
+    new = F.when(old.isNull(), part(one, plan.end)).otherwise(F.concat(part(one, first), encoded(old), part(after, plan.end)))
+    return seal(df, {out_col: F.when(plan.error.isNull() & plan.end.isNotNull(), new)}, ["_fr_sid", *plan.temp_columns])
+
+
 def aligned_fields(schemas: dict[int, RecordSchema]) -> list[tuple[str, str]]:
     """Field names across versions in order of first appearance, with a common Spark type."""
     order: list[str] = []

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrand.functions.avro import AvroType, RecordSchema, is_flat, seal
+from logstrand.functions.avro import AvroType, RecordSchema, encode_value, is_flat
 from logstrand.functions.binary import col_of, latin1, long_key, long_to_bytes, utf8_text
-from logstrand.functions.framing import decode_framed, encode_framed, schemas_in_use
+from logstrand.functions.framing import replace_field, schemas_in_use
 from logstrand.plans.accounts import materialize
 from logstrand.session import new_run_dir
 from logstrand.sources import registry as reg
@@ -61,25 +61,18 @@ def _with_raw_text(t: AvroType) -> AvroType:
 
 
 def _named_schemas(schemas: dict[int, RecordSchema]) -> dict[int, RecordSchema]:
-    """The schemas of flat records with a name, read as raw bytes."""
+    """The schemas of flat records with a text name, read as raw bytes."""
+    is_text = lambda f: f is not None and {t.kind for t in f.type.branches or (f.type,)} <= {"null", "string", "bytes"}
     raw = lambda s: replace(s, fields=tuple(replace(f, type=_with_raw_text(f.type)) for f in s.fields))
-    return {i: raw(s) for i, s in schemas.items() if s.field("name") and is_flat(s)}
+    return {i: raw(s) for i, s in schemas.items() if is_text(s.field("name")) and is_flat(s)}
 
 
 def renamed_accounts(records: DataFrame, schemas: dict[int, RecordSchema], secret: str) -> DataFrame:
     """``records`` with ``new_value``: the framed account with its name replaced, null if it does not decode."""
-    # Each schema is encoded by an expression of its own, so only those in use go into the plan.
-    schemas = schemas_in_use(records, "value", _named_schemas(schemas), few=0)
-    # Encoding refers to a value many times, so the digest is a column of its own and computed once.
-    rows = seal(decode_framed(records, "value", schemas), {"new_name": name_pseudonym("record.name", secret)}, [])
-    rows = rows.withColumn("new_value", F.lit(None).cast("binary"))
-    # One step per schema keeps each piece of generated code small enough to compile.
-    for i, schema in schemas.items():
-        fields = {f: F.col(f"record.{f}") for f in schema.field_names}
-        fields["name"] = F.col("new_name")
-        own = (F.col("schema_id") == i) & F.col("decode_error").isNull()
-        rows = seal(rows, {"new_value": F.when(own, encode_framed(i, schema, fields)).otherwise(F.col("new_value"))}, [])
-    return rows.drop("schema_id", "record", "decode_error", "new_name")
+    schemas = schemas_in_use(records, "value", _named_schemas(schemas))
+    # The encoding begins with the length: a pseudonym has 16 bytes.
+    encoded = lambda name: F.concat(encode_value(AvroType("int"), F.lit(16)), name_pseudonym(name, secret))
+    return replace_field(records, "value", schemas, "name", encoded, "new_value")
 
 
 def renamed_rows(records: DataFrame, secret: str) -> DataFrame:

@@ -40,6 +40,8 @@ CHANGES = [
     (long_bytes(8), framed(2, b"\x00\x00\x02\xff"), long_bytes(account(8)), framed(2, b"\x00\x00\x02\xff")),
     (long_bytes(9), None, long_bytes(account(9)), None),
     (None, account_v1(LONG_NAME.decode(), 1 << 40), None, account_v1(name(LONG_NAME).decode(), 1 << 40)),
+    # A number in more bytes than it needs.
+    (long_bytes(7), framed(1, avro_str("Ann") + b"\x8c\x00"), long_bytes(account(7)), framed(1, avro_str(name(b"Ann").decode()) + b"\x8c\x00")),
     (b"1234", account_v1("Ann", 5)),
     (long_bytes(7), account_v1("Ann", 5)[:-1]),
     (long_bytes(7), framed(99, avro_str("Ann"))),
