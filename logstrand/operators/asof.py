Cut only the time lines of busy accounts, and decode changes once (enrich_notes_with_accounts)

Symptom: Giving each note the account's state of its time shuffled almost ten times what it read.
Evidence: On 0.06 GB of notes and changes it wrote 450 MB and read 549 MB of shuffle data. Every account's time line was cut into spans of 10 minutes, most with a single change, so the table that carries values from span to span was nearly as long as the topic; it was shuffled three times and decoded all changes again.
Fix: Only time lines of more than 1,024 rows are cut, the 10,000 longest at most, so the list of them that is broadcast stays small at any size. Decoded changes and deduplicated notes are written once and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1998 -> 1150 s, shuffle 4.93 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 2.23 GB, longest task 62 -> 54 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 9823 -> 5761 s, shuffle 30.54 -> 16.35 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 13.53 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1857 -> 1191 s, shuffle 4.93 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 2.23 GB, longest task 58 -> 56 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from logstrand.operators.ordering import with_running_max_before
 
-#: Microseconds that one task orders for a key: 10 minutes.
+#: Microseconds that one task orders for a key with many rows: 10 minutes.
 SPAN = 600_000_000
+# Rows that a time line may hold uncut; and how many are cut at most, the longest first, so that
+# the list of them stays small however many keys there are.
+MANY, MOST_CUT = 1 << 10, 10_000
 
 
 def state_at(
-    facts: DataFrame, changes: DataFrame, key: str, order: list[str], carry: list[str], out_col: str = "state", span: int = SPAN
+    facts: DataFrame, changes: DataFrame, key: str, order: list[str], carry: list[str], out_col: str = "state", span: int = SPAN,
+    many: int = MANY,
 ) -> DataFrame:
     """``facts`` with ``out_col``, the change that counted for the fact's key at its ``timestamp``.
 
@@ -21,8 +25,9 @@ def state_at(
     ``out_col`` is a struct of ``order`` and ``carry``, null if there is no such change or no key.
 
     Facts and changes are laid in one time line per key, on which the greatest change so far is
-    carried along. A time line is cut into spans that different tasks work on, so a key may hold
-    any share of the rows.
+    carried along. A time line of more than ``many`` rows is cut into spans that different tasks
+    work on, so a key may hold any share of the rows. Rows are counted first, so both sides are read
+    more than once and should be cheap to read.
     """
     change = F.struct(*order, *carry)
     kind = changes.select(change.alias("c")).schema["c"].dataType
@@ -37,7 +42,9 @@ def state_at(
             F.col(key), at, F.lit(0), F.lit(None).cast(shape), F.when(F.lit(True), change).cast(kind)
         )
     )
+    long = line.groupBy("_key").count().where(F.col("count") > many).orderBy(F.desc("count")).limit(MOST_CUT)
+    line = line.join(F.broadcast(long.select("_key", F.lit(True).alias("_long"))), "_key", "left")
     # Changes come before facts of the same time.
-    line = with_running_max_before(line, ["_key"], ["_at", "_side"], F.col("_change"), out_col, span)
+    line = with_running_max_before(line, ["_key"], ["_at", "_side"], F.col("_change"), out_col, span, F.col("_long"))
     found = line.where("_side = 1").select("_fact.*", out_col)
     return found.union(facts.where(F.col(key).isNull()).select("*", F.lit(None).cast(kind).alias(out_col)))

@@ -70,13 +70,20 @@ def with_running_max_before(
     value: Column,
     out_col: str,
     width: int = DEFAULT_WIDTH,
+    split: Column | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the greatest ``value`` among earlier rows of the group (null for the first)."""
+    """Add ``out_col``: the greatest ``value`` among earlier rows of the group (null for the first).
+
+    With ``split``, a condition on the group, only groups for which it holds are split into buckets.
+    The others are ordered whole and need no edge rows.
+    """
     order = [F.col(c) for c in order_cols]
-    d = df.withColumns({_B: _bucket(order_cols[0], width), "_rm_v": value})
+    bucket = _bucket(order_cols[0], width)
+    d = df.withColumns({_B: bucket if split is None else F.when(split, bucket), "_rm_v": value})
     w = Window.partitionBy(*group_cols, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_rm_in", F.max("_rm_v").over(w))
-    edges = d.groupBy(*group_cols, _B).agg(F.max("_rm_v").alias("_rm_bmax"))
+    edges = d if split is None else d.where(split)
+    edges = edges.groupBy(*group_cols, _B).agg(F.max("_rm_v").alias("_rm_bmax"))
     wb = Window.partitionBy(*group_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     edges = edges.withColumn("_rm_edge", F.max("_rm_bmax").over(wb)).select(*group_cols, _B, "_rm_edge")
     out = d.join(edges, on=[*group_cols, _B], how="left")

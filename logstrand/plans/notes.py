@@ -37,10 +37,11 @@ def notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_notes_with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note with its account's name and val2 as they stood when the note was written."""
-    found = notes(spark, data_dir)
+    found = acc.materialize(notes(spark, data_dir), "notes")
     changes = acc.keyed(acc.account_changes(spark, data_dir)).where(~acc.is_bad()).select(
         "account", "timestamp", "offset", "partition", F.col("value").isNotNull().alias("live"), "record.name", "record.val2"
     )
+    changes = acc.materialize(changes, "account-states")
     # Texts stay out of the time line and are joined to its result.
     keys = found.select("account", "timestamp", F.col("partition").alias("note_partition"), F.col("offset").alias("note_offset"))
     states = state_at(keys.where("account is not null"), changes, "account", ["offset", "partition"], ["live", "name", "val2"])

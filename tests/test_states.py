@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from logstrand.functions.binary import utf8_text
@@ -14,10 +15,11 @@ from logstrand.operators.asof import state_at
 from logstrand.plans import accounts as acc
 from logstrand.plans import changelog, notes
 from logstrand.sources.topics import NOTES_TOPIC, TEXT_RECORDS, read_records
-from tests.helpers import ts
+from tests.helpers import account_v1, long_bytes, registry_df, topic_df, ts, write_tables
 
 
-def test_state_at_equals_a_full_search(spark):
+@pytest.mark.parametrize("many", [0, 100, 10_000])
+def test_state_at_equals_a_full_search(spark, many):
     r = random.Random(2)
     # Offsets and times disagree, many times are equal, and one key holds most rows.
     key = lambda: r.choice([1, 1, 1, 1, 2, 3, None])
@@ -26,7 +28,7 @@ def test_state_at_equals_a_full_search(spark):
     got = state_at(
         spark.createDataFrame(facts, "k int, timestamp timestamp, id int"),
         spark.createDataFrame(changes, "k int, timestamp timestamp, offset long, v string"),
-        "k", ["offset"], ["v"], span=1_200_000_000,
+        "k", ["offset"], ["v"], span=1_200_000_000, many=many,
     )
     expected = {}
     for k, at, i in facts:
@@ -90,6 +92,28 @@ def test_notes_carry_the_account_of_their_time(spark, sf0001):
     assert len(got) == len(expected) and set(map(tuple, got)) == expected
 
 
+def test_notes_of_odd_records(spark, tmp_path):
+    # Notes and changes made up for this test.
+    topic, cdc = NOTES_TOPIC, "crm.accounts.cdc"
+    rows = [
+        (b"acct-1", b"early", topic, 0, 0, ts(-1)), (b"acct-1", None, topic, 0, 1, ts(1)), (b"ACCT-1 ", b"\xff", topic, 1, 1, ts(9)),
+        (None, b"no key", topic, 0, 2, ts(9)), (b"acct-2", b"gone", topic, 0, 3, ts(9)), (b"acct-9", b"unknown", topic, 0, 4, ts(9)),
+    ]
+    changes = [
+        (long_bytes(1), account_v1("Ada", 5), cdc, 0, 7, ts(1)), (long_bytes(1), b"bad", cdc, 0, 9, ts(2)),
+        (long_bytes(1), account_v1("Old", 4), cdc, 1, 6, ts(3)), (long_bytes(2), account_v1("Bo", 1), cdc, 0, 1, ts(0)),
+        (long_bytes(2), None, cdc, 0, 2, ts(1)), (None, account_v1("x", 1), cdc, 0, 3, ts(0)), (b"", None, cdc, 0, 4, ts(0)),
+    ]
+    folder = write_tables(spark, str(tmp_path), {
+        "text_records": topic_df(spark, rows * 2), "account_changes": topic_df(spark, changes * 2), "schema_registry": registry_df(spark),
+    })
+    got = notes.enrich_notes_with_accounts(spark, folder).select("partition", "offset", "account", "text", "change_offset", "name", "val2")
+    assert sorted(map(tuple, got.collect())) == [
+        (0, 0, 1, "early", None, None, None), (0, 1, 1, None, 7, "Ada", 5), (0, 2, None, "no key", None, None, None),
+        (0, 3, 2, "gone", None, None, None), (0, 4, 9, "unknown", None, None, None), (1, 1, 1, "\ufffd", 7, "Ada", 5),
+    ]
+
+
 def test_newest_notes_are_read_back_in_any_byte_order(spark, sf0001):
     lists = defaultdict(list)
     for note, account in written_notes(spark, sf0001):
