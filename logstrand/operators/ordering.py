Number account changes with fewer reads of the input, and count them as they are echoed (remap_account_changelog)

Symptom: Remapping the account changelog read nine times as many rows as the topic has.
Evidence: On 0.04 GB (1.8 million changes) it read 16.0 million rows. The numbering counted its input twice because two uses of the same counts had different filters, tombstones were read in a pass of their own, and the published topic was read once more only to count it.
Fix: Both uses of the counts share one shuffle now, in every job that numbers records. Tombstones go through the numbering without taking a number, and numbered records are counted while their echo is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1861 -> 1798 s, shuffle 1.70 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.42 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10002 -> 9883 s, shuffle 10.28 -> 10.66 GB, spill 0.00 -> 0.00 GB, read 39.22 -> 20.85 GB, longest task 71 -> 76 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1822 -> 1795 s, shuffle 1.70 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.42 GB, longest task 61 -> 58 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -97,6 +97,7 @@ def number_rows(
     start: int | Column = 1,
     width: int = NUMBERING_WIDTH,
     group_cols: list[str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ``order_cols`` order, with no gap or repeat.
 
@@ -104,14 +105,18 @@ def number_rows(
     numbered by a window of its own and shifted by the count of rows before it, so a task
     sees at most ``width`` rows of each topic partition, however the offsets are spread.
     With ``group_cols``, which must not be null, every group is numbered from ``start``.
+    With ``where``, only rows for which it holds are numbered; the others stay and get null.
     """
     groups = group_cols or []
 
     def before(n: str, w: WindowSpec) -> Column:
         return F.coalesce(F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
+    one = F.lit(1) if where is None else F.when(where, 1)
     d = df.withColumn(_B, _bucket(order_cols[0], width))
-    counts = d.groupBy(*groups, _B).agg(F.count(F.lit(1)).alias("_nb_n")).withColumn("_nb_span", _bucket(_B, SPAN))
+    counts = d.groupBy(*groups, _B).agg(F.count(one).alias("_nb_n")).withColumn("_nb_span", _bucket(_B, SPAN))
+    # The join below asks this of one side only; asked of both, they are alike and counted once.
+    counts = counts.where("_nb_span is not null")
     within = counts.withColumn("_nb_within", before("_nb_n", Window.partitionBy(*groups, "_nb_span").orderBy(_B)))
     spans = counts.groupBy(*groups, "_nb_span").agg(F.sum("_nb_n").alias("_nb_total"))
     earlier = before("_nb_total", Window.partitionBy(*groups).orderBy("_nb_span"))
@@ -119,8 +124,9 @@ def number_rows(
     prefix = within.join(spans, [*groups, "_nb_span"])
     prefix = prefix.select(*groups, _B, (F.col("_nb_within") + F.col("_nb_earlier")).alias("_nb_before"))
     w = Window.partitionBy(*groups, _B).orderBy(*[F.col(c) for c in order_cols])
+    nth = F.row_number().over(w) if where is None else F.when(where, F.count(one).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     base = start if isinstance(start, Column) else F.lit(start)
     out = d.join(prefix, on=[*groups, _B]).withColumn(
-        out_col, (base.cast("bigint") + F.col("_nb_before") + F.row_number().over(w) - 1).cast("bigint")
+        out_col, (base.cast("bigint") + F.col("_nb_before") + nth - 1).cast("bigint")
     )
     return out.drop(_B, "_nb_before")

@@ -13,7 +13,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logstrand.functions.avro import RecordSchema, decode_raw, encode_record
@@ -259,24 +259,20 @@ def remap_changes(changes: DataFrame, target: RecordSchema, start: int = 1,
         F.when(F.col("key").isNull(), F.lit(rec.REASON_NULL_KEY))
         .when(F.octet_length("key") != 8, F.lit(rec.REASON_KEY_SIZE))
         .when(acc.is_bad(), F.col("decode_error"))
-        .when(F.col("value").isNotNull() & (F.col("record.name").isNull() | F.col("record.val2").isNull()),
+        .when(acc.is_decoded() & (F.col("record.name").isNull() | F.col("record.val2").isNull()),
               F.lit(rec.REASON_NULL_FIELD))
     )
     d = changes.withColumn("_bad", bad)
-    good = d.filter(F.col("_bad").isNull())
-    live = number_rows(good.filter(F.col("value").isNotNull()), list(order), "seq", start)
-    live = live.select(
+    # A good change that is not decoded is a tombstone. It goes along without a number and has no record.
+    good = d.filter(F.col("_bad").isNull()).withColumn("_live", acc.is_decoded())
+    out = number_rows(good, list(order), "seq", start, where=F.col("_live")).select(
         "partition", "offset", "timestamp", F.col("account").alias("key"),
         low32("seq").alias("id"), F.col("record.name").alias("name"), low32("record.val2").alias("counter"),
     )
-    live = live.withColumn("value", encode_record(target, {"id": F.col("id"), "name": F.col("name"),
-                                                           "counter": F.col("counter")}))
-    tombs = good.filter(F.col("value").isNull()).select(
-        "partition", "offset", "timestamp", F.col("account").alias("key"),
-        F.lit(None).cast("int").alias("id"), F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("int").alias("counter"), F.lit(None).cast("binary").alias("value"),
-    )
-    return live.unionByName(tombs), rec.quarantine(d, "_bad")
+    value = encode_record(target, {f: F.col(f) for f in ("id", "name", "counter")})
+    # concat makes a tombstone's value null. Inside a condition, Spark would compute shared parts of the encoding repeatedly.
+    value = F.concat(F.when(F.col("id").isNotNull(), F.lit(b"")), value)
+    return out.withColumn("value", value), rec.quarantine(d, "_bad")
 
 
 def remap_account_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,9 +307,12 @@ def remap_batch(spark, changes: DataFrame, batch_id: int, target: RecordSchema,
         f"{run_dir}/topic", batch_id,
     )
     published = spark.read.parquet(sinks.batch_path(f"{run_dir}/topic", batch_id))
-    sinks.write_batch_text(remap_echo(published, target), "echo", f"{run_dir}/echo", batch_id)
+    # The numbered records are counted as their echo is written.
+    numbered = Observation()
+    echo = remap_echo(published, target).select("echo").observe(numbered, F.count(F.lit(1)).alias("n"))
+    sinks.write_batch_text(echo, "echo", f"{run_dir}/echo", batch_id)
     sinks.write_batch_parquet(bad, f"{run_dir}/quarantine", batch_id)
-    store.save(batch_id, base + published.filter(F.col("value").isNotNull()).count())
+    store.save(batch_id, base + numbered.get["n"])
 
 
 def run_remap_stream(spark, source: DataFrame, registry, run_dir: str, available_now: bool = True):

@@ -32,6 +32,16 @@ def test_number_rows_has_no_gap_or_repeat(spark):
     assert [(r.offset, r.p) for r in got] == [(r[2], r[1]) for r in expected]
 
 
+def test_only_wanted_rows_are_numbered(spark):
+    rows = skewed_rows()
+    df = spark.createDataFrame(rows, "g string, p int, offset long, v long")
+    out = number_rows(df, ["offset", "p"], "seq", start=5, width=40, where=F.col("g") == "hot").collect()
+    hot = sorted((r for r in rows if r[0] == "hot"), key=lambda r: (r[2], r[1]))
+    assert len(out) == len(rows) and {r.g for r in out if r.seq is None} == {r[0] for r in rows} - {"hot"}
+    numbered = sorted((r for r in out if r.seq is not None), key=lambda r: r.seq)
+    assert [(r.seq, r.offset, r.p) for r in numbered] == [(i, r[2], r[1]) for i, r in enumerate(hot, 5)]
+
+
 def test_numbering_ranges_stay_small_when_one_partition_is_far_ahead(spark):
     ahead = 10**12
     rows = [(0, o) for o in range(300)] + [(1, ahead + 7 * o) for o in range(300)]

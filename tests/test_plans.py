@@ -37,3 +37,14 @@ def test_numbering_moves_no_data_rows_through_one_partition(spark, sf001):
     # broadcast; data rows are exchanged by bucket.
     assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
     assert "hashpartitioning(_ord_bucket" in plan
+
+
+def test_numbering_reads_its_input_twice(spark, tmp_path):
+    from logstrand.operators.ordering import number_rows
+
+    spark.range(1000).selectExpr("id as offset", "id % 3 as p").write.parquet(str(tmp_path / "rows"))
+    df = number_rows(spark.read.parquet(str(tmp_path / "rows")), ["offset", "p"])
+    df.collect()
+    plan = plan_text(df).split("Initial Plan")[0]
+    # Once to count and once to number; the counts are shuffled once for both their uses.
+    assert plan.count("FileScan parquet") == 2 and "ReusedExchange" in plan
